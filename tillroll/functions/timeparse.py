@@ -5,55 +5,44 @@ blank between date and time and nothing else.  Anything else, an impossible
 calendar date, an empty string or NULL parses to NULL; rows are never dropped
 by parsing.
 
-Two forms are produced from the same parts:
+Two forms are produced:
 
-* ``invoice_time_local`` is a ``TIMESTAMP_NTZ`` wall-clock value.  Hours,
-  weekdays, dates and months are taken from it, so they never depend on the
-  session time zone.
-* ``invoice_timestamp`` is a ``TIMESTAMP`` holding that wall clock read as
-  UTC, which is the type stored in results.
+* ``invoice_timestamp`` is a ``TIMESTAMP``, the type stored in results;
+* ``invoice_time_local`` is the same wall clock as ``TIMESTAMP_NTZ``.  Hours,
+  weekdays, dates and months are taken from it.
+
+Times carry no zone.  Run sessions with ``spark.sql.session.timeZone=UTC``
+(as :func:`tillroll.session.local_session` does) so that no wall-clock time
+falls into a daylight-saving gap.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INVOICE_DATE_FORMAT = "M/d/yyyy H:mm"
-INVOICE_DATE_REGEX = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+INVOICE_DATE_REGEX = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
 
 
 def _as_column(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _parts(text: Column):
-    return [F.regexp_extract(text, INVOICE_DATE_REGEX, i).cast("int") for i in range(1, 6)]
+def invoice_timestamp(text="InvoiceDate") -> Column:
+    """Invoice time as ``TIMESTAMP``; NULL when the text does not have the exact shape or is
+    not a real calendar time.  The shape test is a cheap ``rlike``; the calendar check is
+    the strict datetime parser."""
+    text = _as_column(text)
+    return F.when(text.rlike(INVOICE_DATE_REGEX), F.try_to_timestamp(text, F.lit(INVOICE_DATE_FORMAT)))
 
 
 def invoice_time_local(text="InvoiceDate") -> Column:
     """Wall-clock invoice time (``TIMESTAMP_NTZ``), NULL when the text does not parse."""
-    text = _as_column(text)
-    month, day, year, hour, minute = _parts(text)
-    return F.when(
-        text.rlike(INVOICE_DATE_REGEX),
-        F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0)),
-    )
-
-
-def invoice_timestamp(text="InvoiceDate") -> Column:
-    """Invoice time as ``TIMESTAMP``: the wall clock read as UTC, independent of the session zone."""
-    text = _as_column(text)
-    month, day, year, hour, minute = _parts(text)
-    return F.when(
-        text.rlike(INVOICE_DATE_REGEX),
-        F.try_make_timestamp(year, month, day, hour, minute, F.lit(0), F.lit("UTC")),
-    )
+    return invoice_timestamp(text).cast("timestamp_ntz")
 
 
 def local_to_timestamp(local: Column) -> Column:
-    """Convert a wall-clock ``TIMESTAMP_NTZ`` to the UTC-read ``TIMESTAMP`` used in results."""
-    return F.try_make_timestamp(
-        F.year(local), F.month(local), F.dayofmonth(local), F.hour(local), F.minute(local), F.lit(0), F.lit("UTC")
-    )
+    """Convert a wall-clock ``TIMESTAMP_NTZ`` back to the ``TIMESTAMP`` used in results."""
+    return local.cast("timestamp")
 
 
 # DuckDB spelling of the same parse, for SQL checks over the raw tables.
