@@ -277,3 +277,44 @@ AOV_DENSITY_SQL = DENSITY_SQL.format(values=_AOV_VALUES, lo=0, hi=1000, bins=50,
 CLV_DENSITY_SQL = DENSITY_SQL.format(values=_CLV_VALUES, lo=0, hi=5000, bins=50, points=200)
 CADENCE_DENSITY_SQL = DENSITY_SQL.format(values=_CADENCE_VALUES, lo=1, hi=90, bins=45, points=200)
 MEAN_CADENCE_SQL_CHECK = MEAN_CADENCE_SQL.format(values=_CADENCE_VALUES)
+
+
+# -- raw exports ----------------------------------------------------------------------------------
+
+
+def invoice_csv_ingest(spark, base_dir):
+    from tillroll.sources.csv_exports import parse_exports
+    from tillroll.sources.tables import read_export_text
+
+    return parse_exports(read_export_text(spark, base_dir))[0]
+
+
+def invoice_schema_inference(spark, base_dir):
+    from tillroll.sources.csv_exports import infer_export_schema
+    from tillroll.sources.tables import read_export_text
+
+    return infer_export_schema(read_export_text(spark, base_dir))
+
+
+# -- deliveries -----------------------------------------------------------------------------------
+
+
+def delivery_validation_report(spark, base_dir):
+    from tillroll.operators import deliveries
+    from tillroll.sources.tables import read_file_deliveries
+
+    return deliveries.delivery_validation_report(_lines(spark, base_dir), read_file_deliveries(spark, base_dir))
+
+
+def delivery_coverage_gaps(spark, base_dir):
+    from tillroll.operators import deliveries
+    from tillroll.sources.tables import read_file_deliveries
+
+    return deliveries.delivery_coverage_gaps(read_file_deliveries(spark, base_dir))
+
+
+def delivery_arrival_delays(spark, base_dir):
+    from tillroll.operators import deliveries
+    from tillroll.sources.tables import read_file_deliveries
+
+    return deliveries.delivery_arrival_delays(read_file_deliveries(spark, base_dir))
