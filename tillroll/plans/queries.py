@@ -318,3 +318,60 @@ def delivery_arrival_delays(spark, base_dir):
     from tillroll.sources.tables import read_file_deliveries
 
     return deliveries.delivery_arrival_delays(read_file_deliveries(spark, base_dir))
+
+
+# -- sketches, baskets and the co-purchase graph --------------------------------------------------
+
+
+def approx_daily_distinct_customers(spark, base_dir):
+    from tillroll.operators import sketches
+
+    return sketches.approx_daily_distinct_customers(_sales(spark, base_dir))
+
+
+def approx_monetary_quantiles(spark, base_dir):
+    from tillroll.operators import sketches
+
+    return sketches.approx_quantiles(rfm_metrics(spark, base_dir), "Monetary")
+
+
+def approx_rfm_scores(spark, base_dir):
+    from tillroll.operators import sketches
+
+    return sketches.approx_rfm_scores(rfm_metrics(spark, base_dir))
+
+
+def heavy_hitter_products(spark, base_dir):
+    from tillroll.operators import sketches
+
+    return sketches.heavy_hitter_products(_lines(spark, base_dir))
+
+
+def market_basket_lift(spark, base_dir):
+    from tillroll.operators import baskets
+
+    return baskets.market_basket_lift(_sales(spark, base_dir))
+
+
+def frequent_itemsets(spark, base_dir):
+    from tillroll.operators import baskets
+
+    return baskets.frequent_itemsets(_sales(spark, base_dir))
+
+
+def association_rules(spark, base_dir):
+    from tillroll.operators import baskets
+
+    return baskets.association_rules(_sales(spark, base_dir))
+
+
+def product_graph_components(spark, base_dir):
+    from tillroll.operators import graph
+
+    return graph.product_graph_components(_sales(spark, base_dir))
+
+
+def product_pagerank(spark, base_dir):
+    from tillroll.operators import graph
+
+    return graph.product_pagerank(_sales(spark, base_dir))
