@@ -375,3 +375,10 @@ def product_pagerank(spark, base_dir):
     from tillroll.operators import graph
 
     return graph.product_pagerank(_sales(spark, base_dir))
+
+
+def streaming_customer_sessions(spark, base_dir):
+    """Sessions computed over the whole table; equal to the streamed result in any arrival order."""
+    from tillroll.streaming.live import customer_sessions
+
+    return customer_sessions(_sales(spark, base_dir))
