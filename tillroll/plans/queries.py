@@ -382,3 +382,44 @@ def streaming_customer_sessions(spark, base_dir):
     from tillroll.streaming.live import customer_sessions
 
     return customer_sessions(_sales(spark, base_dir))
+
+
+# -- models and look-alikes -----------------------------------------------------------------------
+
+
+def similar_customers(spark, base_dir):
+    from tillroll.operators.similarity import similar_customers as pairs
+
+    return pairs(_sales(spark, base_dir))
+
+
+def customer_kmeans_segments(spark, base_dir):
+    from tillroll.operators import models
+
+    return models.customer_kmeans_segments(_sales(spark, base_dir))
+
+
+def churn_prediction(spark, base_dir):
+    from tillroll.operators import models
+
+    return models.churn_prediction(_sales(spark, base_dir))
+
+
+def product_recommendations(spark, base_dir):
+    from tillroll.operators import models
+
+    return models.product_recommendations(_sales(spark, base_dir))
+
+
+def clv_forecast(spark, base_dir):
+    from tillroll.operators import models
+
+    return models.clv_forecast(_sales(spark, base_dir))
+
+
+def return_risk_model(spark, base_dir):
+    from tillroll.operators import models
+
+    lines = _lines(spark, base_dir)
+    sales = prepare.sales_lines(lines)
+    return models.return_risk_model(lines, sales, products.returns_matched_to_sales(lines, sales))
