@@ -62,44 +62,46 @@ def weighted_pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_iterations: int = 500,
+    max_iterations: int = 1000,
     checkpoint_every: int = 10,
 ) -> DataFrame:
     """PageRank where a node passes its rank to neighbours in proportion to edge weight.
 
-    Iterates until the total absolute change is below ``tolerance``; the rank
-    table is cached between iterations and checkpointed every
-    ``checkpoint_every`` iterations to bound lineage.
+    Each iteration reads the previous ranks once (joined onto the fixed node
+    table), so the plan grows linearly; every ``checkpoint_every`` iterations
+    the ranks are checkpointed and compared with the previous checkpoint, and
+    the loop stops once the total absolute change is below ``tolerance``.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("total"))
     shares = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("share")).checkpoint()
-    nodes = shares.select(F.col("src").alias("node")).distinct()
+    nodes = shares.select(F.col("src").alias("node")).distinct().checkpoint()
     v = nodes.count()
     if v == 0:
         return spark.createDataFrame([], "node string, rank double")
     ranks = nodes.select("node", F.lit(1.0 / v).alias("rank")).checkpoint()
-    previous = None
+    settled = ranks
     for i in range(1, max_iterations + 1):
         incoming = (
             shares.join(ranks.withColumnRenamed("node", "src"), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
+            .withColumnRenamed("dst", "node")
         )
-        updated = ranks.join(incoming.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node",
-            (F.lit((1 - damping) / v) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("new"),
-            "rank",
+        ranks = nodes.join(incoming, "node", "left").select(
+            "node", (F.lit((1 - damping) / v) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank")
         )
-        updated = updated.checkpoint() if i % checkpoint_every == 0 else updated.persist()
-        change = updated.agg(F.sum(F.abs(F.col("new") - F.col("rank")))).first()[0]
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        ranks = updated.select("node", F.col("new").alias("rank"))
-        if change is None or change < tolerance:
-            break
+        if i % checkpoint_every == 0:
+            ranks = ranks.checkpoint()
+            change = (
+                ranks.join(settled.withColumnRenamed("rank", "old"), "node")
+                .agg(F.sum(F.abs(F.col("rank") - F.col("old"))))
+                .first()[0]
+            )
+            settled = ranks
+            if change is None or change < tolerance:
+                break
     return ranks
 
 
