@@ -50,16 +50,29 @@ def is_product_code(codes: Sequence[str] = NON_PRODUCT_CODES) -> Column:
     return test
 
 
+def _any_of(text: Column, test, values: Sequence[str]) -> Column:
+    """True when ``test(text, value)`` holds for a value.
+
+    ``text`` is bound once through a one-element array, so an expensive
+    expression such as ``lower`` is evaluated once per row, not once per value.
+    """
+
+    def hit(t: Column) -> Column:
+        result = None
+        for v in values:
+            cond = test(t, F.lit(v))
+            result = cond if result is None else (result | cond)
+        return result
+
+    return F.exists(F.array(text), hit)
+
+
 def has_no_code_prefix(prefixes: Sequence[str] = NON_PRODUCT_PREFIXES) -> Column:
     """Lower-cased stock code starts with none of ``prefixes``; NULL codes pass."""
     if not prefixes:
         return F.lit(True)
     lowered = F.lower(F.col("StockCode"))
-    hit = None
-    for p in prefixes:
-        cond = lowered.startswith(F.lit(p))
-        hit = cond if hit is None else (hit | cond)
-    return F.col("StockCode").isNull() | ~hit
+    return F.col("StockCode").isNull() | ~_any_of(lowered, lambda t, v: t.startswith(v), prefixes)
 
 
 def has_no_admin_keyword(keywords: Sequence[str] = ADMIN_KEYWORDS) -> Column:
@@ -67,10 +80,5 @@ def has_no_admin_keyword(keywords: Sequence[str] = ADMIN_KEYWORDS) -> Column:
     desc = F.col("Description")
     test = desc.isNotNull()
     if keywords:
-        lowered = F.lower(desc)
-        hit = None
-        for k in keywords:
-            cond = F.contains(lowered, F.lit(k))
-            hit = cond if hit is None else (hit | cond)
-        test = test & ~hit
+        test = test & ~_any_of(F.lower(desc), lambda t, v: F.contains(t, v), keywords)
     return test

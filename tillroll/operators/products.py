@@ -85,6 +85,8 @@ def returns_matched_to_sales(lines: DataFrame, sales: DataFrame) -> DataFrame:
     (customer, code, minute) holding the smallest invoice number, so a
     window partition holds at most one sale row per minute of the date range
     plus the returns themselves; sales sort before returns at equal times.
+    Only sales of (customer, code) keys that have a return are kept, by a
+    semi-join that AQE broadcasts when the key set is measured small.
     """
     ts = F.col("ts")
     returns = lines.where(
@@ -96,8 +98,10 @@ def returns_matched_to_sales(lines: DataFrame, sales: DataFrame) -> DataFrame:
         F.col("Quantity"),
         invoice_time_local("InvoiceDate").alias("ts"),
     ).where(ts.isNotNull())
+    keys = returns.select("CustomerID", "StockCode").distinct()
     sale_points = (
         sales.where(F.col("StockCode").isNotNull() & ts.isNotNull())
+        .join(keys, ["CustomerID", "StockCode"], "left_semi")
         .groupBy("CustomerID", "StockCode", "ts")
         .agg(F.min("InvoiceNo").alias("sale_invoice"))
     )
