@@ -9,10 +9,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import customers, invoices, prepare, products, reports, timing
+from tillroll.operators import (
+    baskets,
+    customers,
+    deliveries,
+    graph,
+    invoices,
+    models,
+    prepare,
+    products,
+    reports,
+    sketches,
+    timing,
+)
 from tillroll.operators.customers import AOV_CLV_SUMMARY_SQL, PURCHASE_CADENCE_SQL
 from tillroll.operators.reports import DENSITY_SQL, HISTOGRAM_SQL, MEAN_CADENCE_SQL
-from tillroll.sources.tables import read_invoice_lines
+from tillroll.operators.similarity import similar_customers as similar_customer_pairs
+from tillroll.sources.csv_exports import infer_export_schema, parse_exports
+from tillroll.sources.tables import read_export_text, read_file_deliveries, read_invoice_lines
+from tillroll.streaming.live import customer_sessions
 
 # Report ranges: (low, high, bins) for average order value, lifetime value and cadence.
 AOV_RANGE = (0, 1000, 50)
@@ -283,16 +298,10 @@ MEAN_CADENCE_SQL_CHECK = MEAN_CADENCE_SQL.format(values=_CADENCE_VALUES)
 
 
 def invoice_csv_ingest(spark, base_dir):
-    from tillroll.sources.csv_exports import parse_exports
-    from tillroll.sources.tables import read_export_text
-
     return parse_exports(read_export_text(spark, base_dir))[0]
 
 
 def invoice_schema_inference(spark, base_dir):
-    from tillroll.sources.csv_exports import infer_export_schema
-    from tillroll.sources.tables import read_export_text
-
     return infer_export_schema(read_export_text(spark, base_dir))
 
 
@@ -300,23 +309,14 @@ def invoice_schema_inference(spark, base_dir):
 
 
 def delivery_validation_report(spark, base_dir):
-    from tillroll.operators import deliveries
-    from tillroll.sources.tables import read_file_deliveries
-
     return deliveries.delivery_validation_report(_lines(spark, base_dir), read_file_deliveries(spark, base_dir))
 
 
 def delivery_coverage_gaps(spark, base_dir):
-    from tillroll.operators import deliveries
-    from tillroll.sources.tables import read_file_deliveries
-
     return deliveries.delivery_coverage_gaps(read_file_deliveries(spark, base_dir))
 
 
 def delivery_arrival_delays(spark, base_dir):
-    from tillroll.operators import deliveries
-    from tillroll.sources.tables import read_file_deliveries
-
     return deliveries.delivery_arrival_delays(read_file_deliveries(spark, base_dir))
 
 
@@ -324,63 +324,43 @@ def delivery_arrival_delays(spark, base_dir):
 
 
 def approx_daily_distinct_customers(spark, base_dir):
-    from tillroll.operators import sketches
-
     return sketches.approx_daily_distinct_customers(_sales(spark, base_dir))
 
 
 def approx_monetary_quantiles(spark, base_dir):
-    from tillroll.operators import sketches
-
     return sketches.approx_quantiles(rfm_metrics(spark, base_dir), "Monetary")
 
 
 def approx_rfm_scores(spark, base_dir):
-    from tillroll.operators import sketches
-
     return sketches.approx_rfm_scores(rfm_metrics(spark, base_dir))
 
 
 def heavy_hitter_products(spark, base_dir):
-    from tillroll.operators import sketches
-
     return sketches.heavy_hitter_products(_lines(spark, base_dir))
 
 
 def market_basket_lift(spark, base_dir):
-    from tillroll.operators import baskets
-
     return baskets.market_basket_lift(_sales(spark, base_dir))
 
 
 def frequent_itemsets(spark, base_dir):
-    from tillroll.operators import baskets
-
     return baskets.frequent_itemsets(_sales(spark, base_dir))
 
 
 def association_rules(spark, base_dir):
-    from tillroll.operators import baskets
-
     return baskets.association_rules(_sales(spark, base_dir))
 
 
 def product_graph_components(spark, base_dir):
-    from tillroll.operators import graph
-
     return graph.product_graph_components(_sales(spark, base_dir))
 
 
 def product_pagerank(spark, base_dir):
-    from tillroll.operators import graph
-
     return graph.product_pagerank(_sales(spark, base_dir))
 
 
 def streaming_customer_sessions(spark, base_dir):
     """Sessions computed over the whole table; equal to the streamed result in any arrival order."""
-    from tillroll.streaming.live import customer_sessions
-
     return customer_sessions(_sales(spark, base_dir))
 
 
@@ -388,38 +368,26 @@ def streaming_customer_sessions(spark, base_dir):
 
 
 def similar_customers(spark, base_dir):
-    from tillroll.operators.similarity import similar_customers as pairs
-
-    return pairs(_sales(spark, base_dir))
+    return similar_customer_pairs(_sales(spark, base_dir))
 
 
 def customer_kmeans_segments(spark, base_dir):
-    from tillroll.operators import models
-
     return models.customer_kmeans_segments(_sales(spark, base_dir))
 
 
 def churn_prediction(spark, base_dir):
-    from tillroll.operators import models
-
     return models.churn_prediction(_sales(spark, base_dir))
 
 
 def product_recommendations(spark, base_dir):
-    from tillroll.operators import models
-
     return models.product_recommendations(_sales(spark, base_dir))
 
 
 def clv_forecast(spark, base_dir):
-    from tillroll.operators import models
-
     return models.clv_forecast(_sales(spark, base_dir))
 
 
 def return_risk_model(spark, base_dir):
-    from tillroll.operators import models
-
     lines = _lines(spark, base_dir)
     sales = prepare.sales_lines(lines)
     return models.return_risk_model(lines, sales, products.returns_matched_to_sales(lines, sales))

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,13 +73,5 @@ def new_deliveries(batch: DataFrame, deliveries: DataFrame, ledger: str, batch_i
     meta = ids.join(deliveries.select("delivery_id", "file_name", "received_at"), "delivery_id")
     seen = read_batches_before(spark, ledger, batch_id, LEDGER_SCHEMA).select("file_name")
     fresh = meta.join(seen, "file_name", "left_anti")
-    from pyspark.sql import Window
-
     w = Window.partitionBy("file_name").orderBy("received_at", "delivery_id")
     return fresh.withColumn("rn", F.row_number().over(w)).where(F.col("rn") == 1).select("delivery_id", "file_name")
-
-
-def ensure_folder(path: str) -> str:
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
