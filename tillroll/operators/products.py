@@ -81,10 +81,12 @@ def returns_matched_to_sales(lines: DataFrame, sales: DataFrame) -> DataFrame:
     """Link each return line to the customer's latest purchase of the same code at or before it.
 
     An as-of join written as a union and a running ``last(ignorenulls)``
-    window per (customer, code).  Sales are first reduced to one row per
-    (customer, code, minute) holding the smallest invoice number, so a
-    window partition holds at most one sale row per minute of the date range
-    plus the returns themselves; sales sort before returns at equal times.
+    window per (customer, code).  Sales are reduced to one row per
+    (customer, code, minute) holding the smallest invoice number and returns
+    to their distinct (customer, code, minute) keys, so a window partition
+    holds at most two rows per minute of the fixed date range however skewed
+    the data is; sales sort before returns at equal times.  The match of each
+    key is then joined back to every return line.
     Only sales of (customer, code) keys that have a return are kept, by a
     semi-join that AQE broadcasts when the key set is measured small.
     """
@@ -105,19 +107,22 @@ def returns_matched_to_sales(lines: DataFrame, sales: DataFrame) -> DataFrame:
         .groupBy("CustomerID", "StockCode", "ts")
         .agg(F.min("InvoiceNo").alias("sale_invoice"))
     )
+    return_keys = returns.select("CustomerID", "StockCode", "ts").distinct()
     unioned = sale_points.select(
         "CustomerID", "StockCode", "ts", F.lit(0).alias("kind"), "sale_invoice",
-        F.lit(None).cast("string").alias("InvoiceNo"), F.lit(None).cast("int").alias("Quantity"),
     ).unionByName(
-        returns.select(
+        return_keys.select(
             "CustomerID", "StockCode", "ts", F.lit(1).alias("kind"), F.lit(None).cast("string").alias("sale_invoice"),
-            "InvoiceNo", "Quantity",
         )
     )
     w = Window.partitionBy("CustomerID", "StockCode").orderBy("ts", "kind").rowsBetween(Window.unboundedPreceding, 0)
     sale = F.when(F.col("kind") == 0, F.struct(F.col("ts").alias("t"), F.col("sale_invoice").alias("inv")))
-    matched = unioned.withColumn("m", F.last(sale, ignorenulls=True).over(w)).where(F.col("kind") == 1)
-    return matched.select(
+    matched = (
+        unioned.withColumn("m", F.last(sale, ignorenulls=True).over(w))
+        .where(F.col("kind") == 1)
+        .select("CustomerID", "StockCode", "ts", "m")
+    )
+    return returns.join(matched, ["CustomerID", "StockCode", "ts"], "left").select(
         "InvoiceNo",
         "StockCode",
         "CustomerID",
