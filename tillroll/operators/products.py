@@ -27,19 +27,20 @@ def product_pair_counts(sales: DataFrame) -> DataFrame:
     """Invoices holding each pair of items with code A < code B.
 
     An inner self-join of the basket items on the invoice, with the code
-    order as a residual.  Both sides read the same shuffle of the
-    de-duplicated items (a reused exchange), and the count is aggregated
-    map-side before the pair shuffle.  A basket holds at most one row per
+    order as a residual; the count is aggregated map-side before the pair
+    shuffle.  A basket holds at most one row per
     distinct item, so its pair count is bounded by the catalogue, not by the
     data; AQE's skew-join splitting covers unusually large baskets.
     """
     items = basket_items(sales).where(F.col("InvoiceNo").isNotNull() & F.col("StockCode").isNotNull())
-    a = items.select(F.col("InvoiceNo"), F.col("StockCode").alias("Item_A_Code"), F.col("Description").alias("Item_A_Desc"))
-    b = items.select(
-        F.col("InvoiceNo").alias("inv_b"), F.col("StockCode").alias("Item_B_Code"), F.col("Description").alias("Item_B_Desc")
-    )
-    pairs = a.join(b, (F.col("InvoiceNo") == F.col("inv_b")) & (F.col("Item_A_Code") < F.col("Item_B_Code")))
-    return pairs.groupBy(*PAIR_KEYS).agg(F.count("*").alias("PurchaseCount"))
+    a, b = items.alias("a"), items.alias("b")
+    pairs = a.join(b, (F.col("a.InvoiceNo") == F.col("b.InvoiceNo")) & (F.col("a.StockCode") < F.col("b.StockCode")))
+    return pairs.groupBy(
+        F.col("a.StockCode").alias("Item_A_Code"),
+        F.col("a.Description").alias("Item_A_Desc"),
+        F.col("b.StockCode").alias("Item_B_Code"),
+        F.col("b.Description").alias("Item_B_Desc"),
+    ).agg(F.count("*").alias("PurchaseCount"))
 
 
 def item_label(code, desc, label_len: int = 40):
