@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from tillroll.functions.money import line_amount
 from tillroll.functions.predicates import is_sale
-from tillroll.functions.timeparse import invoice_time_local, local_to_timestamp
+from tillroll.functions.sql import IS_SALE_SQL, LINE_AMOUNT_SQL
+from tillroll.functions.timeparse import INVOICE_TIME_SQL, invoice_time_local, local_to_timestamp
 from tillroll.streaming.common import batch_path, read_all_batches, read_batches_before, run_until_caught_up
 
 MARK_SCHEMA = T.StructType([T.StructField("max_ts", T.TimestampNTZType())])
@@ -117,3 +118,17 @@ def session_stream(stream: DataFrame, target: str, checkpoint: str) -> DataFrame
 
     run_until_caught_up(stream.writeStream.foreachBatch(process), checkpoint)
     return customer_sessions(read_all_batches(spark, points, POINT_SCHEMA))
+
+
+# -- SQL check (DuckDB, over the view ``invoice_lines``): sessions over the whole table ---------
+
+CUSTOMER_SESSIONS_SQL = f"""
+WITH s AS (SELECT CustomerID, InvoiceNo, {INVOICE_TIME_SQL} AS ts, {LINE_AMOUNT_SQL} AS amount FROM invoice_lines WHERE {IS_SALE_SQL}),
+t AS (SELECT DISTINCT CustomerID, ts FROM s WHERE ts IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY CustomerID ORDER BY ts) >= ts - INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS new FROM t),
+i AS (SELECT *, sum(new) OVER (PARTITION BY CustomerID ORDER BY ts) AS sid FROM g),
+b AS (SELECT CustomerID, sid, min(ts) AS SessionStart, max(ts) AS SessionEnd FROM i GROUP BY ALL)
+SELECT b.CustomerID, b.SessionStart, b.SessionEnd, CAST(count(DISTINCT s.InvoiceNo) AS BIGINT) AS Invoices,
+       CAST(sum(s.amount) AS DOUBLE) AS Revenue
+FROM b JOIN s ON s.CustomerID = b.CustomerID AND s.ts BETWEEN b.SessionStart AND b.SessionEnd
+GROUP BY b.CustomerID, b.SessionStart, b.SessionEnd"""
