@@ -1,5 +1,6 @@
-"""Command line: run the analysis job, and optionally the report job.
+"""Command line: run the analysis job, and optionally the report job, or convert CSV files first.
 
+    python -m tillroll convert CSV_FILES INVOICE_LINES_PARQUET QUARANTINE_DIR
     python -m tillroll INVOICE_LINES_PARQUET RESULTS_DIR [REPORTS_DIR]
     spark-submit tillroll/__main__.py INVOICE_LINES_PARQUET RESULTS_DIR [REPORTS_DIR]
 
@@ -15,9 +16,14 @@ from pyspark.sql import SparkSession
 
 from tillroll.plans.jobs import REPORT_NAMES, build_reports, run_all
 from tillroll.session import local_session
+from tillroll.sources.csv_exports import csv_to_parquet
 
 
 def main(argv: list[str]) -> int:
+    if len(argv) == 4 and argv[0] == "convert":
+        lines = csv_to_parquet(SparkSession.getActiveSession() or local_session(), *argv[1:])
+        lines.printSchema()
+        return 0
     if len(argv) not in (2, 3):
         print(__doc__)
         return 2

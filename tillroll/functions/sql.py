@@ -8,7 +8,7 @@ base) once, in DuckDB's dialect, over a view named ``invoice_lines``.
 from tillroll.functions.timeparse import INVOICE_TIME_SQL
 
 # Exact decimal line amount, as in ``tillroll.functions.money.line_amount``.
-LINE_AMOUNT_SQL = "CAST(Quantity AS DECIMAL(10,0)) * CAST(UnitPrice AS DECIMAL(18,6))"
+LINE_AMOUNT_SQL = "CAST(Quantity AS DECIMAL(10,0)) * CAST(UnitPrice AS DECIMAL(27,9))"
 
 # Sales-base test.
 IS_SALE_SQL = "CustomerID IS NOT NULL AND Quantity > 0 AND UnitPrice > 0 AND NOT isnan(UnitPrice)"

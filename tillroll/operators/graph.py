@@ -45,8 +45,8 @@ def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFr
         moved = updated.where(F.col("moved")).limit(1).count()
         labels = updated.select("node", "label")
         if moved == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"the components are not complete after {max_iterations} iterations")
 
 
 def product_graph_components(sales: DataFrame, min_count: int = 20) -> DataFrame:
@@ -101,8 +101,8 @@ def weighted_pagerank(
             )
             settled = ranks
             if change is None or change < tolerance:
-                break
-    return ranks
+                return ranks
+    raise RuntimeError(f"the ranks have not settled after {max_iterations} iterations")
 
 
 def product_pagerank(sales: DataFrame, min_count: int = 20) -> DataFrame:

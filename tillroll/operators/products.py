@@ -256,11 +256,6 @@ def top_products_by_country(sales: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def returns_totals_from_lines(lines: DataFrame) -> DataFrame:
-    """``return_totals`` over the returns base of ``lines``."""
-    return return_totals(returns_lines(lines))
-
-
 # -- SQL checks (DuckDB, over the view ``invoice_lines``) ---------------------------------------
 
 BASKET_ITEMS_SQL = f"WITH {SALES_BASE_CTE} SELECT DISTINCT InvoiceNo, StockCode, Description FROM sales"

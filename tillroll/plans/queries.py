@@ -7,6 +7,8 @@ from ``base_dir`` and returns a DataFrame; only a few bounded helper values
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import (
@@ -25,7 +27,9 @@ from tillroll.operators import (
 from tillroll.operators.customers import AOV_CLV_SUMMARY_SQL, PURCHASE_CADENCE_SQL
 from tillroll.operators.reports import DENSITY_SQL, HISTOGRAM_SQL, MEAN_CADENCE_SQL
 from tillroll.operators.similarity import similar_customers as similar_customer_pairs
-from tillroll.sources.csv_exports import infer_export_schema, parse_exports
+from tillroll.session import ensure_checkpoint_dir
+from tillroll.sources.csv_exports import infer_export_schema, ingest_exports
+from tillroll.sources.results import read_result, write_result
 from tillroll.sources.tables import read_export_text, read_file_deliveries, read_invoice_lines
 from tillroll.streaming.live import customer_sessions
 
@@ -74,8 +78,15 @@ def exclude_admin_rows(spark, base_dir):
     return prepare.exclude_admin_rows(_lines(spark, base_dir))
 
 
+def _stored(spark, df, name):
+    """Write a result table to a folder of this run under the shared checkpoint folder and read it back."""
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    write_result(df, folder, name)
+    return read_result(spark, folder, name)
+
+
 def bad_date_quarantine(spark, base_dir):
-    return prepare.bad_date_quarantine(_lines(spark, base_dir))
+    return _stored(spark, prepare.bad_date_quarantine(_lines(spark, base_dir)), "bad_dates")
 
 
 # -- customers ------------------------------------------------------------------------------------
@@ -298,7 +309,9 @@ MEAN_CADENCE_SQL_CHECK = MEAN_CADENCE_SQL.format(values=_CADENCE_VALUES)
 
 
 def invoice_csv_ingest(spark, base_dir):
-    return parse_exports(read_export_text(spark, base_dir))[0]
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/csv-ingest-{uuid.uuid4().hex}"
+    ingest_exports(read_export_text(spark, base_dir), f"{folder}/lines", f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/lines")
 
 
 def invoice_schema_inference(spark, base_dir):
@@ -309,7 +322,8 @@ def invoice_schema_inference(spark, base_dir):
 
 
 def delivery_validation_report(spark, base_dir):
-    return deliveries.delivery_validation_report(_lines(spark, base_dir), read_file_deliveries(spark, base_dir))
+    report = deliveries.delivery_validation_report(_lines(spark, base_dir), read_file_deliveries(spark, base_dir))
+    return _stored(spark, report, "delivery_validation")
 
 
 def delivery_coverage_gaps(spark, base_dir):

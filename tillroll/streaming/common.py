@@ -23,6 +23,7 @@ def delivery_stream(spark: SparkSession, landing: str, schema=LOADED_LINE_SCHEMA
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", False)
+        .option("maxFileAge", "36500d")  # a delivery counts however old its file is
         .option("recursiveFileLookup", True)
         .parquet(landing)
     )
@@ -66,12 +67,13 @@ LEDGER_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.Stru
 
 
 def new_deliveries(batch: DataFrame, deliveries: DataFrame, ledger: str, batch_id: int) -> DataFrame:
-    """Deliveries of this batch whose file name no earlier batch loaded; within the batch the
-    earliest-arriving delivery of a file name wins.  Columns ``delivery_id``, ``file_name``."""
+    """Deliveries of this batch whose file name no other delivery loaded before; within the batch
+    the earliest-arriving delivery of a file name wins.  A delivery may come in several files and
+    batches.  Columns ``delivery_id``, ``file_name``."""
     spark = batch.sparkSession
     ids = batch.select(F.col("DeliveryId").alias("delivery_id")).distinct()
     meta = ids.join(deliveries.select("delivery_id", "file_name", "received_at"), "delivery_id")
-    seen = read_batches_before(spark, ledger, batch_id, LEDGER_SCHEMA).select("file_name")
-    fresh = meta.join(seen, "file_name", "left_anti")
+    seen = read_batches_before(spark, ledger, batch_id, LEDGER_SCHEMA).groupBy("file_name").agg(F.first("delivery_id").alias("loaded"))
+    open_names = meta.join(seen, "file_name", "left").where("loaded is null or loaded = delivery_id")
     w = Window.partitionBy("file_name").orderBy("received_at", "delivery_id")
-    return fresh.withColumn("rn", F.row_number().over(w)).where(F.col("rn") == 1).select("delivery_id", "file_name")
+    return open_names.withColumn("rn", F.row_number().over(w)).where(F.col("rn") == 1).select("delivery_id", "file_name")
