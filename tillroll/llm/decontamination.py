@@ -71,7 +71,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, coverage: floa
     )
     known = items.select("hash").distinct()
     known = F.broadcast(known) if items.count() <= BROADCAST_WINDOWS else known
-    pieces = F.regexp_extract_all(without_values(template_text(F.col("text"))), F.lit(rf"(?:\S+ +){{{WINDOW - 1}}}\S+"), F.lit(0))
+    pieces = F.regexp_extract_all(without_values(template_text(F.col("text"))), F.lit(rf"(?<!\S)(?:\S++ ++){{{WINDOW - 1}}}\S++"), F.lit(0))
     hashed = docs.select("doc_id", F.explode(pieces).alias("piece")).select("doc_id", F.xxhash64("piece").alias("hash"))
     suspects = materialize(hashed.join(known, "hash", "left_semi").select("doc_id").distinct())
 
