@@ -75,7 +75,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, coverage: floa
     hashed = docs.select("doc_id", F.explode(pieces).alias("piece")).select("doc_id", F.xxhash64("piece").alias("hash"))
     suspects = materialize(hashed.join(known, "hash", "left_semi").select("doc_id").distinct())
 
-    found = _windows(docs.join(suspects, "doc_id", "left_semi").distinct(), "doc_id").select(
+    held = materialize(docs.join(suspects, "doc_id", "left_semi").distinct())  # else the window filter runs before the join
+    found = _windows(held, "doc_id").select(
         "doc_id", "hash", F.col("start").alias("at"), F.col("words").alias("own")
     )
     met = found.join(items, "hash").select(

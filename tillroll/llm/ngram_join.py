@@ -30,28 +30,35 @@ FRAGMENT = 4096
 
 
 def size_classes(percent: int, largest: int = 1 << 40) -> np.ndarray:
-    """Lower bounds of the classes of set sizes; sizes that can link lie at most one class apart."""
+    """Classes of set sizes, one row each: lower bound, n-grams in which linked sets can differ, spare fragments.
+
+    Sizes that can link lie at most one class apart.  The spare fragments allow
+    for those that are empty by chance in the smallest sets of the class.
+    """
     bounds = [1]
     while bounds[-1] < largest:
-        bounds.append(max(bounds[-1] + 1, -(-bounds[-1] * 125 // 100), bounds[-1] * 100 // percent + 1))
-    return np.array(bounds)
+        bounds.append(max(bounds[-1] + 1, bounds[-1] * (250 - percent) // 100, bounds[-1] * 100 // percent + 1))
+    low, high = np.array(bounds[:-1]), np.array(bounds[1:]) - 1
+    changes = 2 * high * (100 - percent) // (100 + percent)
+    count = 1 + changes * 1.1
+    empty = count * np.exp(-low * percent / 100 / count)
+    return np.stack([low, changes, 1 + np.minimum(empty + 2 * np.sqrt(empty), changes // 4).astype(np.int64)], 1)
 
 
-def fragment_keys(grams: np.ndarray, percent: int, bounds: np.ndarray) -> np.ndarray:
+def fragment_keys(grams: np.ndarray, percent: int, classes: np.ndarray) -> np.ndarray:
     """Hashes of a set's fragments, one of which any other set that links with it shares.
 
-    In a size class sets that link differ in at most ``changes`` n-grams.  With
-    more fragments than that, some stay untouched.  Only if a set leaves as many
-    fragments empty as there are to spare can the untouched ones all be empty;
-    such a rare set also gives every n-gram by itself.
+    There are more fragments than n-grams in which linked sets can differ, so
+    some stay untouched.  Only if a set leaves more fragments empty than there
+    are to spare can the untouched ones all be empty; such a rare set also gives
+    every n-gram by itself.
     """
     size, found = len(grams), []
-    own = int(np.searchsorted(bounds, size, "right")) - 1
-    for at in (own, own + 1) if size * 100 // percent >= bounds[own + 1] else (own,):
-        changes = 2 * int(bounds[at + 1] - 1) * (100 - percent) // (100 + percent)
+    own = int(np.searchsorted(classes[:, 0], size, "right")) - 1
+    for at in (own, own + 1) if size * 100 // percent >= classes[own + 1, 0] else (own,):
+        _, changes, spare = map(int, classes[at])
         if not changes:
             continue
-        spare = 1 + changes // 40
         count = changes + 1 + spare
         number = ((grams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
         start = np.flatnonzero(np.r_[True, number[1:] != number[:-1]])
@@ -62,28 +69,34 @@ def fragment_keys(grams: np.ndarray, percent: int, bounds: np.ndarray) -> np.nda
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
-def _describe(words: int, percent: int):
-    bounds = size_classes(percent)
-
+def _describe(words: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, parts = [], [], []
-            for text in batch.column("text"):
-                grams = shingles(text.as_py(), words)
-                sizes.append(len(grams))
-                keys.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest() if len(grams) else None)
-                parts.append(fragment_keys(grams, percent, bounds).view(np.int64) if len(grams) else grams.view(np.int64))
-            offsets = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.int64), *parts])))
+            sets = [shingles(text.as_py(), words) for text in batch.column("text")]
+            keys = [hashlib.blake2b(x.tobytes(), digest_size=16).digest() if len(x) else None for x in sets]
             yield pa.RecordBatch.from_pydict(
-                {"doc_id": batch.column("doc_id"), "size": pa.array(sizes, pa.int64()), "set": pa.array(keys, pa.binary()), "parts": lists}
+                {"doc_id": batch.column("doc_id"), "size": pa.array(map(len, sets), pa.int64()), "set": pa.array(keys, pa.binary())}
             )
 
     return describe
 
 
+def _cut(words: int, percent: int):
+    classes = size_classes(percent)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                if len(grams := shingles(text.as_py(), words)):
+                    parts = fragment_keys(grams, percent, classes).view(np.int64)
+                    yield pa.RecordBatch.from_pydict({"doc_id": np.full(len(parts), name, np.int64), "part": parts})
+
+    return cut
+
+
 def _links(words: int, percent: int):
     def links(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.drop_duplicates("doc_id")
         ids = block["doc_id"].to_numpy(np.int64)
         sets = [shingles(t, words) for t in block["text"]]
         sizes = np.array([len(s) for s in sets])
@@ -120,12 +133,12 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     a text without words have no n-grams and stand alone.  Rows with a null
     ``doc_id`` come back with the component of equal texts, or null.
     """
-    described = materialize(docs.select("doc_id", "text").mapInArrow(
-        _describe(words, percent), "doc_id bigint, size bigint, set binary, parts array<bigint>"
-    ))
+    texts = docs.select("doc_id", "text")
+    described = materialize(texts.mapInArrow(_describe(words), "doc_id bigint, size bigint, set binary"))
     classes = materialize(described.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("first")))
-    leaders = described.where("size(parts) > 0").join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    keyed = leaders.select("doc_id", F.explode("parts").alias("part"))
+    copies = described.join(classes, "set").where("doc_id <> first").select("doc_id").distinct()
+    leaders = texts.where("doc_id is not null").join(materialize(copies), "doc_id", "left_anti")
+    keyed = leaders.mapInArrow(_cut(words, percent), "doc_id bigint, part bigint")
     stars = keyed.withColumn("hub", F.min("doc_id").over(Window.partitionBy("part"))).where("doc_id <> hub")
     near = materialize(connected_groups(stars.select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))))
 
@@ -137,7 +150,7 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     placed = placed.select(
         F.col("node").alias("doc_id"), "group", "own", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"), "blocks"
     ).where("own <> other or blocks = 1")
-    blocks = docs.select("doc_id", "text").dropDuplicates(["doc_id"]).join(materialize(placed), "doc_id").select(
+    blocks = texts.join(materialize(placed), "doc_id").select(
         "doc_id", "text", "group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
     )
     links = blocks.groupBy("group", "low", "high").applyInPandas(_links(words, percent), "a bigint, b bigint")
