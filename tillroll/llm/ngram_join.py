@@ -25,6 +25,8 @@ from tillroll.llm.common import connected_groups, materialize, read_table, shing
 
 #: Documents and n-grams that one side of a comparison holds, on average.
 BLOCK_DOCS, BLOCK_SHINGLES = 1200, 1_500_000
+#: Rows that leave a Python worker together.
+OUTPUT_ROWS = 1 << 16
 #: Columns of the 0/1 matrix that one partial count multiplies.
 FRAGMENT = 4096
 
@@ -85,11 +87,18 @@ def _cut(words: int, percent: int):
     classes = size_classes(percent)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, parts, rows = [], [], 0
         for batch in batches:
             for name, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 if len(grams := shingles(text.as_py(), words)):
-                    parts = fragment_keys(grams, percent, classes).view(np.int64)
-                    yield pa.RecordBatch.from_pydict({"doc_id": np.full(len(parts), name, np.int64), "part": parts})
+                    parts.append(fragment_keys(grams, percent, classes).view(np.int64))
+                    names.append(np.full(len(parts[-1]), name, np.int64))
+                    rows += len(parts[-1])
+                if rows >= OUTPUT_ROWS:
+                    yield pa.RecordBatch.from_pydict({"doc_id": np.concatenate(names), "part": np.concatenate(parts)})
+                    names, parts, rows = [], [], 0
+        if rows:
+            yield pa.RecordBatch.from_pydict({"doc_id": np.concatenate(names), "part": np.concatenate(parts)})
 
     return cut
 
