@@ -29,6 +29,8 @@ BLOCK_DOCS, BLOCK_SHINGLES = 1200, 1_500_000
 OUTPUT_ROWS = 1 << 16
 #: Columns of the 0/1 matrix that one partial count multiplies.
 FRAGMENT = 4096
+#: N-grams in fewer documents of a block are counted pair by pair, the others by matrix products.
+RARE = 24
 
 
 def size_classes(percent: int, largest: int = 1 << 40) -> np.ndarray:
@@ -103,26 +105,42 @@ def _cut(words: int, percent: int):
     return cut
 
 
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many n-grams every two sets share, counted fragment by fragment of the n-gram order and summed."""
+    number, sizes = len(sets), [len(s) for s in sets]
+    _, codes, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.argsort(codes, kind="stable")
+    codes, doc = codes[order], np.repeat(np.arange(number), sizes)[order]
+
+    rare = (uses[codes] > 1) & (uses[codes] < RARE)
+    gram, owner = codes[rare], doc[rare]
+    total = np.zeros(number * number, np.int64)
+    for apart in range(1, RARE - 1):  # the owners of an n-gram stand side by side, in ascending order
+        same = np.flatnonzero(gram[apart:] == gram[:-apart])
+        if not len(same):
+            break
+        total += np.bincount(owner[same] * number + owner[same + apart], minlength=number * number)
+    total = total.reshape(number, number)
+    total += total.T
+
+    frequent = np.flatnonzero(uses >= RARE)
+    column = np.searchsorted(frequent, codes[uses[codes] >= RARE])
+    owner = doc[uses[codes] >= RARE]
+    for start in range(0, len(frequent), FRAGMENT):
+        part = slice(*np.searchsorted(column, [start, start + FRAGMENT]))
+        held = np.zeros((number, min(FRAGMENT, len(frequent) - start)), np.float32)
+        held[owner[part], column[part] - start] = 1
+        total += (held @ held.T).astype(np.int64)
+    return total
+
+
 def _links(words: int, percent: int):
     def links(block: pd.DataFrame) -> pd.DataFrame:
         block = block.drop_duplicates("doc_id")
         ids = block["doc_id"].to_numpy(np.int64)
         sets = [shingles(t, words) for t in block["text"]]
         sizes = np.array([len(s) for s in sets])
-        _, codes, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        shared = np.flatnonzero(uses > 1)
-        column = np.full(len(uses), -1)
-        column[shared] = np.arange(len(shared))
-        at, doc = column[codes], np.repeat(np.arange(len(ids)), sizes)
-        order = np.argsort(at, kind="stable")
-        at, doc = at[order], doc[order]
-        overlap = np.zeros((len(ids), len(ids)), np.float32)
-        for start in range(0, len(shared), FRAGMENT):
-            part = slice(*np.searchsorted(at, [start, start + FRAGMENT]))
-            held = np.zeros((len(ids), min(FRAGMENT, len(shared) - start)), np.float32)
-            held[doc[part], at[part] - start] = 1
-            overlap += held @ held.T
-        linked = (100 + percent) * overlap.astype(np.float64) >= percent * (sizes[:, None] + sizes[None, :])
+        linked = (100 + percent) * overlaps(sets) >= percent * (sizes[:, None] + sizes[None, :])
         np.fill_diagonal(linked, True)
         least, before = ids.copy(), None
         while before is None or (least != before).any():
