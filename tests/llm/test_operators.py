@@ -92,8 +92,9 @@ def test_index_deletes_and_grows(spark):
     assert {tuple(r) for r in second.collect()} == {(digests[0], 3, 1), (digests[1], 4, 2)}
 
 
-@pytest.mark.parametrize("words,percent", [(3, 90), (5, 80)])
-def test_jaccard_groups(spark, words, percent):
+@pytest.mark.parametrize("words,percent,block", [(3, 90, 1200), (5, 80, 1200), (5, 80, 4)])
+def test_jaccard_groups(spark, monkeypatch, words, percent, block):
+    monkeypatch.setattr(ngram_join, "BLOCK_DOCS", block)  # small blocks make groups span several size bands
     rng, texts = random.Random(percent), []
     for seed in range(6):  # copies with a few words changed, and short texts
         base = sentence(seed, rng.choice([9, 12, 13, 60, 200])).split()
@@ -113,6 +114,13 @@ def test_jaccard_groups(spark, words, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == {i: (len(s), least[i]) for i, s in enumerate(sets)}
 
 
+def test_overlaps():
+    rng = np.random.default_rng(1)
+    sets = [np.unique(rng.zipf(1.3, rng.integers(0, 300))).astype(np.uint64) for _ in range(60)]
+    found = ngram_join.overlaps(sets)
+    assert all(found[i, j] == len(np.intersect1d(sets[i], sets[j])) for i, j in itertools.permutations(range(60), 2))
+
+
 def test_jaccard_groups_of_odd_rows(docs, empty):
     found = ngram_join.jaccard_groups(docs).collect()
     assert len(found) == docs.count()

@@ -13,6 +13,7 @@ each comparison returns a spanning forest of its links.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -151,6 +152,33 @@ def _links(words: int, percent: int):
     return links
 
 
+def place_in_blocks(sized: DataFrame, percent: int) -> DataFrame:
+    """The comparisons that every document takes part in: ``doc_id``, ``group`` and two blocks, ``low`` and ``high``.
+
+    ``sized`` has ``node``, ``group`` and ``size``.  A group that fits one block
+    is compared at once.  A larger one is cut into bands of set sizes, so wide
+    that links reach no further than the next band, and these into blocks; only
+    blocks of the same and of neighbouring bands meet.
+    """
+    fits = (F.count("*") <= BLOCK_DOCS) & (F.sum("size") <= BLOCK_SHINGLES)
+    whole = sized.groupBy("group").agg(fits.alias("fits"))
+    band = F.floor(F.log("size") / math.log(100.1 / percent)).cast("int")
+    banded = sized.join(whole, "group").withColumn("band", F.when(F.col("fits"), 0).otherwise(band))
+    load = F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("size") / BLOCK_SHINGLES)).cast("int")
+    loads = banded.groupBy("group", "band").agg(load.alias("blocks"))
+    beside = loads.select("group", F.explode(F.expr("array(band - 1, band, band + 1)")).alias("band"), F.struct("band", "blocks").alias("near"))
+    met = loads.join(beside.groupBy("group", "band").agg(F.collect_list("near").alias("near")), ["group", "band"])
+
+    number = "shiftleft(cast({} as bigint), 32) + {}"
+    own = number.format("band", "pmod(xxhash64(node), blocks)")
+    others = f"flatten(transform(near, b -> transform(sequence(0, b.blocks - 1), i -> {number.format('b.band', 'i')})))"
+    placed = banded.join(met, ["group", "band"]).withColumn("own", F.expr(own)).withColumn("others", F.expr(others))
+    placed = placed.select(F.col("node").alias("doc_id"), "group", "own", F.size("others").alias("n"), F.explode("others").alias("other"))
+    return placed.where("own <> other or n = 1").select(
+        "doc_id", "group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+    )
+
+
 def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` / 100.
 
@@ -170,16 +198,7 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     near = materialize(connected_groups(stars.select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))))
 
     sized = near.join(described.select(F.col("doc_id").alias("node"), "size").dropDuplicates(["node"]), "node")
-    loads = sized.groupBy("group").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks")
-    )
-    placed = near.join(loads, "group").withColumn("own", F.expr("cast(pmod(xxhash64(node), blocks) as int)"))
-    placed = placed.select(
-        F.col("node").alias("doc_id"), "group", "own", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"), "blocks"
-    ).where("own <> other or blocks = 1")
-    blocks = texts.join(materialize(placed), "doc_id").select(
-        "doc_id", "text", "group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
-    )
+    blocks = texts.join(materialize(place_in_blocks(sized, percent)), "doc_id")
     links = blocks.groupBy("group", "low", "high").applyInPandas(_links(words, percent), "a bigint, b bigint")
     joined = connected_groups(links)
     named = materialize(
