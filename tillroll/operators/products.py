@@ -15,6 +15,8 @@ from tillroll.functions.timeparse import INVOICE_TIME_SQL, invoice_time_local, l
 from tillroll.functions.predicates import is_sale
 from tillroll.operators.prepare import returns_lines
 
+#: Items of one invoice that a task pairs with all others of that invoice.
+SLICE_ITEMS = 1000
 PAIR_KEYS = ["Item_A_Code", "Item_A_Desc", "Item_B_Code", "Item_B_Desc"]
 
 
@@ -23,19 +25,33 @@ def basket_items(sales: DataFrame) -> DataFrame:
     return sales.select("InvoiceNo", "StockCode", "Description").distinct()
 
 
+def pairs_within_invoices(items: DataFrame) -> DataFrame:
+    """Rows of ``items`` joined as ``a`` and ``b`` where one invoice holds both and code A < code B.
+
+    The A side of an invoice is cut into slices of about ``SLICE_ITEMS`` rows and
+    its B side is copied to each, so the pairs of a very large invoice come from
+    several tasks.  Items that are already partitioned by invoice are not
+    shuffled again to be counted.  The number of partitions is set here because the input is
+    small next to the pairs, and would otherwise be merged into few tasks.
+    """
+    partitions = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = F.count("*").over(Window.partitionBy("InvoiceNo"))
+    sized = items.withColumn("slices", F.ceil(count / SLICE_ITEMS).cast("int"))
+    a = sized.withColumn("slice", F.expr("cast(pmod(xxhash64(StockCode), slices) as int)"))
+    b = sized.withColumn("slice", F.explode(F.expr("sequence(0, slices - 1)")))
+    a, b = (side.drop("slices").repartition(partitions, "InvoiceNo", "slice").alias(name) for side, name in ((a, "a"), (b, "b")))
+    together = (F.col("a.InvoiceNo") == F.col("b.InvoiceNo")) & (F.col("a.slice") == F.col("b.slice"))
+    return a.join(b, together & (F.col("a.StockCode") < F.col("b.StockCode")))
+
+
 def product_pair_counts(sales: DataFrame) -> DataFrame:
     """Invoices holding each pair of items with code A < code B.
 
-    An inner self-join of the basket items on the invoice, with the code
-    order as a residual; the count is aggregated map-side before the pair
-    shuffle.  A basket holds at most one row per
-    distinct item, so its pair count is bounded by the catalogue, not by the
-    data; AQE's skew-join splitting covers unusually large baskets.
+    The count is aggregated map-side before the pair shuffle.
     """
-    items = basket_items(sales).where(F.col("InvoiceNo").isNotNull() & F.col("StockCode").isNotNull())
-    a, b = items.alias("a"), items.alias("b")
-    pairs = a.join(b, (F.col("a.InvoiceNo") == F.col("b.InvoiceNo")) & (F.col("a.StockCode") < F.col("b.StockCode")))
-    return pairs.groupBy(
+    named = sales.where(F.col("InvoiceNo").isNotNull() & F.col("StockCode").isNotNull())
+    items = basket_items(named.select("InvoiceNo", "StockCode", "Description").repartition("InvoiceNo"))
+    return pairs_within_invoices(items).groupBy(
         F.col("a.StockCode").alias("Item_A_Code"),
         F.col("a.Description").alias("Item_A_Desc"),
         F.col("b.StockCode").alias("Item_B_Code"),
