@@ -187,6 +187,16 @@ def test_pseudonyms():
     assert sorted(pseudonyms.permute(b"k", "t", n, 1000, valid) for n in range(1000) if valid(n)) == [n for n in range(1000) if valid(n)]
 
 
+def test_cards_beside_other_numbers():
+    worker = pseudonyms.Pseudonymiser(b"made-up key for the test")
+    # Well-known test numbers and invented values.
+    first, second, amex, phone = "4111 1111 1111 1111", "5500-0000-0000-0004", "3782 822463 10005", "212 555 0188"
+    hidden = {x: worker.replace(x)[0] for x in (first, second, amex, phone)}
+    assert all(x != y for x, y in hidden.items())
+    for form in ("{0} {1}", "{0} 12/27", "{0} 123 {1}", "77 {0} {2} {1}", "{2} {0} {0}", "{0} {3}", "{1} 2nd", "2023 {0} 1", "{0} 1980-02-30"):
+        assert worker.replace(form.format(*hidden))[0] == form.format(*hidden.values())
+
+
 def test_simhash_does_not_depend_on_neighbours():
     lines = [sentence(i, i + 1).encode() for i in range(20)] + [b"", b"a", sentence(3, 4).encode()]
     together = fuzzy_lines.simhashes(lines)

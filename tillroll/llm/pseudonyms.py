@@ -31,9 +31,14 @@ NUMBERS = re.compile(
     r"|(?P<date>\d{4}-\d\d-\d\d|\d{1,2}[./]\d{1,2}[./]\d{4})(?!\d)"
     r"|(?P<ssn>\d{3}-\d\d-\d{4})(?!-?\d)"
     r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!-?\d)"
-    r"|(?P<card>\d(?:[ -]?\d){12,18})(?![ -]?\d)"
+    r"|(?P<card>(?=\d(?:[ -]?\d){12})\d++)"
     r")(?!\w)"
 )
+GROUP = re.compile(r"\d+")
+#: The next group of digits after one that a card number may begin with.
+MORE = re.compile(r"[ -]\d++(?!\w)")
+#: How cards are usually numbered and written.
+USUAL_CARD = re.compile(r"(?:[3-6]\d|2[2-7])\d\d([ -]?)\d{4}\1\d{4}\1\d{4}|3\d{3}([ -]?)\d{6}\2\d{5}")
 FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 DAYS = datetime.date(2100, 1, 1).toordinal() - FIRST_DAY
 
@@ -61,6 +66,23 @@ def check_digit(digits: str) -> int:
     return -sum(d - 9 * (d > 9) for d in doubled) % 10
 
 
+def card_at(text: str, start: int, end: int) -> tuple[bool, int]:
+    """Whether the card number that begins with the group of digits from ``start`` to ``end`` is written as usual, and its end.
+
+    Of several valid numbers a usual one is preferred, then the longest; without any the end is 0.
+    """
+    found, size = [(False, 0)], end - start
+    while size <= 19:
+        digits = re.sub(r"\D", "", text[start:end])
+        if size >= 13 and check_digit(digits[:-1]) == int(digits[-1]):
+            found.append((USUAL_CARD.fullmatch(text, start, end) is not None, end))
+        more = MORE.match(text, end)
+        if not more:
+            break
+        size, end = size + more.end() - end - 1, more.end()
+    return max(found)
+
+
 def refill(form: str, digits: str) -> str:
     """``form`` with its digits replaced, one by one."""
     left = iter(digits)
@@ -73,8 +95,26 @@ class Pseudonymiser:
     def __init__(self, key: bytes):
         self.key = hashlib.blake2b(key, digest_size=32).digest()
 
-    def _number(self, found: re.Match) -> str:
-        return getattr(self, "_" + found.lastgroup)(found[0])
+    def _numbers(self, text: str) -> tuple[str, int]:
+        """The text with its numbers replaced, and how many were.
+
+        Digits in groups may hold several numbers side by side, so a card is
+        looked for from the start of every group to the end of every later one.
+        """
+        parts, done, count = [], 0, 0
+        while found := NUMBERS.search(text, done):
+            start, end = found.span()
+            kind = found.lastgroup
+            if kind == "card":
+                usual, last = card_at(text, start, end)
+                if not usual and any(card_at(text, *group.span())[0] for group in GROUP.finditer(text, end, max(end, last))):
+                    last = 0  # a usual card begins within this one
+                kind, end = ("card", last) if last else (None, end)
+            new = getattr(self, "_" + kind)(text[start:end]) if kind else text[start:end]
+            parts += text[done:start], new
+            count += new != text[start:end]
+            done = end
+        return "".join(parts) + text[done:], count
 
     def _ip(self, text: str) -> str:
         parts = [int(x) for x in text.split(".")]
@@ -135,20 +175,16 @@ class Pseudonymiser:
         """The text with its personal values replaced, and how many were."""
         if not text:
             return text, 0
-        count = 0
-
-        def counted(function: Callable[[re.Match], str]) -> Callable[[re.Match], str]:
-            def call(found: re.Match) -> str:
-                nonlocal count
-                new = function(found)
-                count += new != found[0]
-                return new
 
-            return call
+        def counted(found: re.Match) -> str:
+            nonlocal count
+            new = self._email(found)
+            count += new != found[0]
+            return new
 
-        text = NUMBERS.sub(counted(self._number), text)
+        text, count = self._numbers(text)
         if "@" in text:
-            text = EMAIL.sub(counted(self._email), text)
+            text = EMAIL.sub(counted, text)
         return text, count
 
 
