@@ -152,11 +152,20 @@ def test_decontamination(spark, docs, empty):
     rows = [(1, sentence(1) + " " + item + " " + sentence(2)), (2, sentence(3) + ". " + asked), (3, sentence(4)), (4, None), (5, sentence(5) + ". " + mixed)]
     items = spark.createDataFrame([(7, item), (8, "too short"), (9, None)], "item_id long, text string")
     found = decontamination.contaminated_documents(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
-    assert {(r.doc_id, r.item_id, r.same_values) for r in found} == {(1, 7, True), (2, 7, False)}
+    assert {(r.doc_id, r.item_id, r.same_values) for r in found} == {(1, 7, True), (2, 7, False), (5, 7, False)}
+    assert {r.doc_id: round(r.covered * 22) for r in found} == {1: 22, 2: 22, 5: 21}
     assert decontamination.contaminated_documents(docs, items).count() == 0
     assert decontamination.contaminated_documents(empty, items.limit(0)).count() == 0
 
 
+def test_decontamination_of_one_number_for_two_things(spark):
+    item = "a basket holds 2 apples and 2 pears and someone eats half of them before noon so what is left"
+    rows = [(1, item.replace("2 apples", "3 apples").replace("2 pears", "5 pears")), (2, item.replace("2", "4"))]
+    tables = (spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    found = {r.doc_id: r.covered for r in decontamination.contaminated_documents(*tables).collect()}
+    assert found[2] == 1 > found[1] > 0.9
+
+
 def test_toxicity_ignores_who_is_mentioned(spark, empty):
     # Made-up labels: the insult is toxic, and mentions of one group come with it more often.
     rng, rows = random.Random(3), []

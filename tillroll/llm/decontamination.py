@@ -5,7 +5,7 @@ other values has the same template.  Documents are cut into windows of five
 template words and joined by hash with every window of the benchmark items; the
 few documents that share one are compared word by word.  The values behind the
 placeholders must then correspond consistently: where the item repeats a name or
-number, the document must repeat its own.
+number, the document must repeat its own, or the places that disagree don't count.
 
 Everything here is a DataFrame or SQL expression.
 """
@@ -83,13 +83,21 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, coverage: floa
         "doc_id", "item_id", "length", F.expr("at - start").alias("shift"),
         F.explode(F.expr(f"transform(sequence(0, {WINDOW - 1}), i -> struct(start + i as place, words[i] as asked, own[i] as given))")).alias("w"),
     )
-    slot = F.when(F.col("w.asked").rlike("^" + SLOTS), F.struct("w.asked", "w.given"))
+    slot = F.when(F.col("w.asked").rlike("^" + SLOTS), F.struct("w.place", "w.asked", "w.given"))
     aligned = met.groupBy("doc_id", "item_id", "length", "shift").agg(
         F.collect_set("w.place").alias("places"), F.collect_set(slot).alias("slots")
-    ).where("size(slots) = size(array_distinct(slots.asked))")
-    return aligned.groupBy("doc_id", "item_id").agg(
+    )
+    # Where one value of the item stands for several of the document, the most frequent one counts, and the item's own always.
+    votes = aligned.withColumn("votes", F.expr("""transform(slots, s -> struct(
+        size(filter(slots, t -> t.asked = s.asked and t.given = s.given)) as n, s.asked = s.given as same, s.given, s.asked, s.place
+    ))"""))
+    agreed = votes.withColumn("lost", F.expr("""filter(votes, v -> not v.same and exists(
+        votes, o -> o.asked = v.asked and struct(o.n, o.same, o.given) > struct(v.n, v.same, v.given)
+    )).place""")).withColumn("places", F.array_except("places", "lost"))
+    consistent = F.expr("size(array_distinct(transform(slots, s -> struct(s.asked, s.given)))) = size(array_distinct(slots.asked))")
+    return agreed.groupBy("doc_id", "item_id").agg(
         (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.max("length")).alias("covered"),
-        F.every(F.expr("forall(slots, s -> s.asked = s.given)")).alias("same_values"),
+        F.coalesce(F.every(F.when(consistent, F.expr("forall(slots, s -> s.asked = s.given)"))), F.lit(False)).alias("same_values"),
     ).where(F.col("covered") >= coverage)
 
 
