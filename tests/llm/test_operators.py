@@ -166,6 +166,17 @@ def test_decontamination_of_one_number_for_two_things(spark):
     assert found[2] == 1 > found[1] > 0.9
 
 
+def test_decontamination_of_short_items_and_at_any_offset(spark):
+    item = sentence(6, 23).split()
+    changed = " ".join("new" if i in (5, 11, 17) else word for i, word in enumerate(item))
+    rows = [(i, f"{sentence(7, i)} {changed} {sentence(8, 9)}") for i in range(5)]
+    rows += [(5, "so, what is the capital of Peru? lima"), (6, "what is the largest capital of Peru"), (7, "add 2, and 3"), (8, "add 2 and 4")]
+    items = [(1, " ".join(item)), (2, "What is the capital of France?"), (3, "Add 2 and 3!"), (4, ""), (5, "?")]
+    tables = (spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    found = {(r.doc_id, r.item_id) for r in decontamination.contaminated_documents(*tables).collect()}
+    assert found == {(i, 1) for i in range(5)} | {(5, 2), (7, 3)}
+
+
 def test_toxicity_ignores_who_is_mentioned(spark, empty):
     # Made-up labels: the insult is toxic, and mentions of one group come with it more often.
     rng, rows = random.Random(3), []

@@ -1,9 +1,9 @@
 """Benchmark decontamination that also finds re-parameterised questions.
 
 Numbers, units and names become typed placeholders, so a question asked with
-other values has the same template.  Documents are cut into windows of five
-template words and joined by hash with every window of the benchmark items; the
-few documents that share one are compared word by word.  The values behind the
+other values has the same template.  Every window of five template words of a
+document is joined by hash with every window of the benchmark items; the few
+documents that share one are compared word by word.  Short items are one window.  The values behind the
 placeholders must then correspond consistently: where the item repeats a name or
 number, the document must repeat its own, or the places that disagree don't count.
 
@@ -39,7 +39,8 @@ def template_text(text: Column) -> Column:
     named = F.regexp_replace(text, r"(?<=\p{Ll},? )(\p{Lu}\p{Ll}+)", NAME + "$1")
     numbered = F.regexp_replace(F.lower(named), r"(\d+(?:[.,:/]\d+)*)", " " + NUMBER + "$1 ")
     measured = F.regexp_replace(numbered, rf"({NUMBER}\S+) +({'|'.join(UNITS)})\b", f"$1 {UNIT}$2")
-    return F.trim(F.regexp_replace(measured, rf"[^\p{{L}}\p{{Nd}}{NAME}{NUMBER}{UNIT}.,:/]+|(?<!\d)[.,:/]+|[.,:/]+(?!\d)", " "))
+    spaced = F.regexp_replace(measured, rf"[^\p{{L}}\p{{Nd}}{NAME}{NUMBER}{UNIT}.,:/]+|(?<!\d)[.,:/]+|[.,:/]+(?!\d)", " ")
+    return F.trim(F.regexp_replace(spaced, "  +", " "))
 
 
 def without_values(template: Column) -> Column:
@@ -47,11 +48,12 @@ def without_values(template: Column) -> Column:
     return F.regexp_replace(template, rf"({SLOTS})\S+", "$1")
 
 
-def _windows(table: DataFrame, key: str) -> DataFrame:
-    """Every window of every text: its start, its words with values, and the hash of its template."""
-    words = table.select(key, F.split(template_text(F.col("text")), " +").alias("words")).where(f"size(words) >= {WINDOW}")
-    starts = words.select(key, "words", F.explode(F.expr(f"sequence(1, size(words) - {WINDOW - 1})")).alias("start"))
-    cut = starts.select(key, "start", F.expr("size(words)").alias("length"), F.expr(f"slice(words, start, {WINDOW})").alias("words"))
+def _windows(table: DataFrame, key: str, width: Column) -> DataFrame:
+    """Every window of ``width`` words of every text: its start, its words with values, and the hash of its template."""
+    words = table.select(key, F.split(template_text(F.col("text")), " ").alias("words")).where("words[0] <> ''")
+    sized = words.select(key, "words", width.alias("width")).where("width <= size(words)")
+    starts = sized.select(key, "words", "width", F.explode(F.expr("sequence(1, size(words) - width + 1)")).alias("start"))
+    cut = starts.select(key, "start", F.expr("size(words)").alias("length"), F.expr("slice(words, start, width)").alias("words"))
     return cut.withColumn("hash", F.xxhash64(without_values(F.array_join("words", " "))))
 
 
@@ -61,27 +63,33 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, coverage: floa
     Reads ``doc_id`` and ``text`` of the documents, ``item_id`` and ``text`` of
     the items.  Returns a row for each document and item found: ``doc_id``,
     ``item_id``, ``covered`` (0 to 1) and ``same_values``, false for a question
-    asked with other values.  Items of fewer than nine words are too short to be
-    told from ordinary phrases and are left out, as are null texts and rows
-    without an id.  Repeated rows count once.
+    asked with other values.  Items of fewer than nine words must be held whole,
+    and with the same values if fewer than five of their words are no values.
+    Null texts, texts without words and rows without an id are left out.
+    Repeated rows count once.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    items = materialize(
-        _windows(benchmark.select("item_id", "text").where("item_id is not null").distinct(), "item_id").where(f"length >= {2 * WINDOW - 1}")
-    )
+    asked = benchmark.select("item_id", "text").where("item_id is not null").distinct()
+    items = _windows(asked, "item_id", F.expr(f"if(size(words) < {2 * WINDOW - 1}, size(words), {WINDOW})"))
+    fixed = F.size(F.filter("words", lambda word: ~word.rlike("^" + SLOTS)))
+    items = materialize(items.withColumn("literal", (F.col("length") < 2 * WINDOW - 1) & (fixed < WINDOW)))
     known = items.select("hash").distinct()
     known = F.broadcast(known) if items.count() <= BROADCAST_WINDOWS else known
-    pieces = F.regexp_extract_all(without_values(template_text(F.col("text"))), F.lit(rf"(?<!\S)(?:\S++ ++){{{WINDOW - 1}}}\S++"), F.lit(0))
-    hashed = docs.select("doc_id", F.explode(pieces).alias("piece")).select("doc_id", F.xxhash64("piece").alias("hash"))
+    widths = sorted(r[0] for r in items.select(F.size("words")).distinct().collect())
+    template = without_values(template_text(F.col("text")))
+    pieces = [F.regexp_extract_all(template, F.lit(rf"(?<!\S)(?=((?:\S++ ){{{width - 1}}}\S++))"), F.lit(1)) for width in widths]
+    hashed = docs.select("doc_id", F.explode(F.concat(*pieces) if pieces else F.array(F.lit(""))).alias("piece")).select(
+        "doc_id", F.xxhash64("piece").alias("hash")
+    )
     suspects = materialize(hashed.join(known, "hash", "left_semi").select("doc_id").distinct())
 
     held = materialize(docs.join(suspects, "doc_id", "left_semi").distinct())  # else the window filter runs before the join
-    found = _windows(held, "doc_id").select(
+    found = _windows(held, "doc_id", F.explode(F.array(*map(F.lit, widths or [WINDOW])))).select(
         "doc_id", "hash", F.col("start").alias("at"), F.col("words").alias("own")
     )
-    met = found.join(items, "hash").select(
+    met = found.join(items, "hash").where("not literal or words = own").select(
         "doc_id", "item_id", "length", F.expr("at - start").alias("shift"),
-        F.explode(F.expr(f"transform(sequence(0, {WINDOW - 1}), i -> struct(start + i as place, words[i] as asked, own[i] as given))")).alias("w"),
+        F.explode(F.expr("transform(sequence(0, size(words) - 1), i -> struct(start + i as place, words[i] as asked, own[i] as given))")).alias("w"),
     )
     slot = F.when(F.col("w.asked").rlike("^" + SLOTS), F.struct("w.place", "w.asked", "w.given"))
     aligned = met.groupBy("doc_id", "item_id", "length", "shift").agg(
