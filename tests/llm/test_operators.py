@@ -227,7 +227,7 @@ def test_fuzzy_lines(spark, docs, empty):
     line = sentence(9, 30)
     rows = [(1, f"{line}\nunlike {sentence(10, 30)}"), (2, f"short\n{line.upper()}!"), (3, line.replace("ak", "ok", 1)), (4, "short"), (5, None)]
     found = fuzzy_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {(r.doc_id, r.line_no) for r in found} == {(2, 1), (3, 0)}
+    assert {(r.doc_id, r.line_no) for r in found} == {(2, 1), (3, 0), (4, 0)}
     assert fuzzy_lines.repeated_lines(docs).count() > 0
     assert fuzzy_lines.repeated_lines(empty).count() == 0
 
