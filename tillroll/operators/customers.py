@@ -56,7 +56,7 @@ def rfm_metrics(sales: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-def rfm_scores(metrics: DataFrame, tiles: int = 5, **bucketing) -> DataFrame:
+def rfm_scores(metrics: DataFrame, tiles: int = 5, partitions: int | None = None) -> DataFrame:
     """Equal-count quintiles, 1 best: recency ascending (NULL first), frequency and
     spend descending, ties by ``CustomerID`` ascending."""
     return add_exact_tiles(
@@ -68,7 +68,7 @@ def rfm_scores(metrics: DataFrame, tiles: int = 5, **bucketing) -> DataFrame:
         },
         id_col="CustomerID",
         tiles=tiles,
-        **bucketing,
+        partitions=partitions,
     )
 
 
@@ -89,15 +89,15 @@ def rfm_segment(scores: DataFrame) -> DataFrame:
     )
 
 
-def rfm_segmentation(sales: DataFrame, as_of=None, tiles: int = 5, **bucketing) -> DataFrame:
+def rfm_segmentation(sales: DataFrame, as_of=None, tiles: int = 5, partitions: int | None = None) -> DataFrame:
     """RFM metrics, scores and segment per customer.
 
     The metrics are checkpointed once (to ``spark.checkpoint.dir``) because the
-    distributed ranking reads them three times.
+    distributed ranking reads them several times.
     """
     ensure_checkpoint_dir(sales.sparkSession)
     metrics = rfm_metrics(sales, as_of).checkpoint()
-    return rfm_segment(rfm_scores(metrics, tiles, **bucketing))
+    return rfm_segment(rfm_scores(metrics, tiles, partitions))
 
 
 def rfm_segment_summary(segments: DataFrame) -> DataFrame:
@@ -110,15 +110,15 @@ def rfm_segment_summary(segments: DataFrame) -> DataFrame:
     )
 
 
-def rfm_segment_transitions(sales: DataFrame, cut: str = "2023-07-01 00:00", **bucketing) -> DataFrame:
+def rfm_segment_transitions(sales: DataFrame, cut: str = "2023-07-01 00:00", partitions: int | None = None) -> DataFrame:
     """Segment of each customer before and after ``cut``, counted per (before, after) pair.
 
     Each half is scored on its own: own snapshot, own quintiles.
     """
     cut_ts = F.lit(cut).cast("timestamp_ntz")
     timed = sales.where(F.col("ts").isNotNull())
-    before = rfm_segmentation(timed.where(F.col("ts") < cut_ts), **bucketing)
-    after = rfm_segmentation(timed.where(F.col("ts") >= cut_ts), **bucketing)
+    before = rfm_segmentation(timed.where(F.col("ts") < cut_ts), partitions=partitions)
+    after = rfm_segmentation(timed.where(F.col("ts") >= cut_ts), partitions=partitions)
     return (
         before.select("CustomerID", F.col("RFM_Segment").alias("SegmentBefore"))
         .join(after.select("CustomerID", F.col("RFM_Segment").alias("SegmentAfter")), "CustomerID")

@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import LOADED_COLUMNS
+from tillroll.functions.columns import LOADED_COLUMNS, SOURCE_COLUMNS
+from tillroll.functions.money import exact_sum, line_amount
+from tillroll.functions.predicates import is_sale
+from tillroll.functions.sql import SALES_BASE_CTE
 from tillroll.functions.timeparse import INVOICE_TIME_SQL, invoice_time_local
 
 
@@ -91,6 +94,59 @@ def delivery_arrival_delays(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The earliest received delivery of every file; files sent again are left out."""
+    return flag_resent(deliveries).where("not Resent").drop("Resent")
+
+
+def resent_file_changes(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """How the lines of each file sent again differ from those of its previous version.
+
+    Lines are compared over all source columns, NULLs being equal, and repeats count: a
+    line found twice before and three times now is one added line.  Both versions are
+    counted together, one up and one down, so no line is joined with another.
+    """
+    versions = Window.partitionBy("file_name").orderBy("received_at", "delivery_id")
+    resent = deliveries.withColumn("previous", F.lag("delivery_id").over(versions)).where("previous is not null")
+    sides = resent.select("delivery_id", F.expr("stack(2, delivery_id, 1, previous, -1) as (DeliveryId, sign)"))
+    differences = lines.join(sides, "DeliveryId").groupBy("delivery_id", *SOURCE_COLUMNS).agg(
+        F.sum("sign").alias("more"), F.count(F.when(F.col("sign") > 0, 1)).alias("lines")
+    )
+    changes = differences.groupBy("delivery_id").agg(
+        F.sum("lines").alias("Lines"),
+        F.sum(F.greatest("more", F.lit(0))).alias("AddedLines"),
+        F.sum(F.greatest(-F.col("more"), F.lit(0))).alias("RemovedLines"),
+    )
+    return changes.join(resent, "delivery_id").select(
+        "delivery_id", "file_name", F.col("previous").alias("PreviousDeliveryId"), "Lines", "AddedLines", "RemovedLines"
+    )
+
+
+def late_line_impact(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Sales per month as first closed, and as restated by lines that came in the file of a later month.
+
+    A line belongs to the month of its invoice time, and is late if its file covers only
+    days after that month.  Files sent again don't count.
+    """
+    files = first_deliveries(deliveries).select(F.col("delivery_id").alias("DeliveryId"), "period_first")
+    sales = lines.where(is_sale()).select("DeliveryId", "InvoiceNo", invoice_time_local().alias("ts"), line_amount().alias("amount"))
+    month = F.to_date(F.date_trunc("month", "ts"))
+    dated = sales.where("ts is not null").join(files, "DeliveryId").withColumn("Month", month)
+    dated = dated.withColumn("late", F.col("period_first") > F.last_day("Month"))
+    on_time = ~F.col("late")
+    invoices = dated.groupBy("Month", "InvoiceNo").agg(
+        F.sum("amount").alias("amount"), F.sum(F.when(on_time, F.col("amount"))).alias("closed"),
+        F.bool_or(on_time).alias("on_time"), F.count(F.when(F.col("late"), 1)).alias("late"),
+    )
+    return invoices.groupBy("Month").agg(
+        F.coalesce(exact_sum(F.col("closed")), F.lit(0.0)).alias("ClosedRevenue"),
+        exact_sum(F.col("amount")).alias("RestatedRevenue"),
+        F.count(F.when(F.col("on_time"), F.col("InvoiceNo"))).alias("ClosedInvoices"),
+        F.count("InvoiceNo").alias("RestatedInvoices"),
+        F.sum("late").alias("LateLines"),
+    )
+
+
 # -- SQL checks (DuckDB, over the views ``invoice_lines`` and ``file_deliveries``) ---------------
 
 _RESENT_CTE = """d AS (
@@ -132,3 +188,26 @@ SELECT channel, CAST(count(DISTINCT file_name) AS BIGINT) AS Files, CAST(count(*
        max(delay) FILTER (WHERE NOT Resent) AS MaxDelayHours, avg(delay) FILTER (WHERE NOT Resent) AS AvgDelayHours,
        CAST(count(*) FILTER (WHERE NOT Resent AND delay > 48) AS BIGINT) AS LateFiles
 FROM x GROUP BY channel"""
+
+RESENT_FILE_CHANGES_SQL = f"""
+WITH d AS (SELECT *, lag(delivery_id) OVER (PARTITION BY file_name ORDER BY received_at, delivery_id) AS previous FROM file_deliveries),
+r AS (SELECT * FROM d WHERE previous IS NOT NULL),
+a AS (SELECT r.delivery_id, {", ".join(SOURCE_COLUMNS)}, count(*) AS n FROM r JOIN invoice_lines l ON l.DeliveryId = r.delivery_id GROUP BY ALL),
+b AS (SELECT r.delivery_id, {", ".join(SOURCE_COLUMNS)}, count(*) AS n FROM r JOIN invoice_lines l ON l.DeliveryId = r.previous GROUP BY ALL),
+c AS (
+    SELECT coalesce(a.delivery_id, b.delivery_id) AS delivery_id, coalesce(a.n, 0) AS now, coalesce(b.n, 0) AS before
+    FROM a FULL JOIN b ON a.delivery_id = b.delivery_id AND {" AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in SOURCE_COLUMNS)}
+)
+SELECT r.delivery_id, r.file_name, r.previous AS PreviousDeliveryId, CAST(sum(now) AS BIGINT) AS Lines,
+       CAST(sum(greatest(now - before, 0)) AS BIGINT) AS AddedLines, CAST(sum(greatest(before - now, 0)) AS BIGINT) AS RemovedLines
+FROM c JOIN r USING (delivery_id) GROUP BY ALL"""
+
+LATE_LINE_IMPACT_SQL = f"""WITH {_RESENT_CTE}, {SALES_BASE_CTE},
+m AS (
+    SELECT *, CAST(date_trunc('month', ts) AS DATE) AS Month, period_first > last_day(ts) AS late
+    FROM sales JOIN d ON DeliveryId = delivery_id WHERE NOT Resent AND ts IS NOT NULL
+)
+SELECT Month, CAST(coalesce(sum(amount) FILTER (WHERE NOT late), 0) AS DOUBLE) AS ClosedRevenue, CAST(sum(amount) AS DOUBLE) AS RestatedRevenue,
+       count(DISTINCT InvoiceNo) FILTER (WHERE NOT late) AS ClosedInvoices, count(DISTINCT InvoiceNo) AS RestatedInvoices,
+       count(*) FILTER (WHERE late) AS LateLines
+FROM m GROUP BY Month"""

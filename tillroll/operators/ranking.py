@@ -1,118 +1,63 @@
-"""Exact equal-count tiles without a single-partition window.
+"""Exact positions and running totals over a global order, without a single-partition window.
 
-``ntile`` over an unpartitioned window sends every row to one task.  Here the
-rows are cut into buckets by split points sampled from the data and fixed as
-literals, each bucket is ranked by its own window, and a bucket's offset (the
-number of rows in lower buckets) is added.  The result is the exact global
-rank, so the tiles equal ``ntile``'s with the same total order.
-
-Only two bounded values reach the driver: a sample of at most
-``max_buckets * sample_per_bucket`` keys and one count per bucket.
+A window without ``PARTITION BY`` sends every row to one task.  Here the rows are
+range-partitioned by the order and written to the checkpoint once, so that the
+partitions stay as they are.  Each partition is summed up on its own, and the
+totals of all earlier partitions are added.  Only one row per partition meets in a
+single task.  The number of partitions is that of any other shuffle.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import ensure_checkpoint_dir
 
-def tile_of_rank(rank: Column, n: int, tiles: int) -> Column:
-    """``ntile`` numbering: ``n`` rows in ``tiles`` groups, the first ``n mod tiles`` one larger."""
-    q, m = divmod(n, tiles)
-    if q == 0:
-        return rank.cast("int")
-    big = m * (q + 1)
-    return F.when(rank <= big, F.floor((rank - 1) / (q + 1)) + 1).otherwise(
-        F.floor((rank - 1 - big) / q) + m + 1
-    ).cast("int")
 
+def add_running_totals(df: DataFrame, order: list[Column], totals: dict[str, Column], partitions: int | None = None) -> DataFrame:
+    """Add, for each name, the sum of its value over this row and all rows before it in ``order``.
 
-def _bucket_expr(key: Column, ident: Column, splits: list[tuple]) -> Column:
-    """Number of split points ``(k, id)`` at or below the row's ``(key, id)``, by binary search."""
-
-    def at_or_above(s):
-        return (key > F.lit(s[0])) | ((key == F.lit(s[0])) & (ident >= F.lit(s[1])))
+    ``order`` must be total for the result to be defined.  With ``F.lit(1)`` as
+    value the total is the row's position, from 1.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    valued = df.select("*", *(value.alias(name) for name, value in totals.items()))
+    dealt = valued.repartitionByRange(*([partitions] if partitions else []), *order)
+    parts = dealt.withColumn("__part", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = parts.groupBy("__part").agg(*(F.sum(name).alias(f"__{name}") for name in totals))
+    before = sums.select("__part", *(F.sum(f"__{name}").over(earlier).alias(f"__{name}") for name in totals))
+    within = Window.partitionBy("__part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    kept = [c for c in df.columns if c not in totals]
+    return parts.join(before, "__part").select(
+        *kept, *((F.sum(name).over(within) + F.coalesce(f"__{name}", F.lit(0))).alias(name) for name in totals)
+    )
 
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(at_or_above(splits[mid]), build(mid + 1, hi)).otherwise(build(lo, mid))
 
-    return build(0, len(splits))
+def tile_of_rank(rank: Column, n: Column, tiles: int) -> Column:
+    """``ntile`` numbering: ``n`` rows in ``tiles`` groups, the first ``n mod tiles`` one larger."""
+    small = F.floor(n / tiles)
+    large_rows = (n % tiles) * (small + 1)
+    in_large = F.floor((rank - 1) / (small + 1)) + 1
+    return F.when(rank <= large_rows, in_large).otherwise(F.floor((rank - 1 - large_rows) / F.greatest(small, F.lit(1))) + n % tiles + 1).cast("int")
 
 
 def add_exact_tiles(
-    df: DataFrame,
-    orderings: dict[str, Column],
-    id_col: str = "CustomerID",
-    tiles: int = 5,
-    rows_per_bucket: int = 500_000,
-    max_buckets: int = 1024,
-    sample_per_bucket: int = 64,
-    seed: int = 17,
+    df: DataFrame, orderings: dict[str, Column], id_col: str = "CustomerID", tiles: int = 5, partitions: int | None = None
 ) -> DataFrame:
-    """Add one tile column per ordering.
+    """Add one tile column per ordering, equal to ``ntile`` over the whole table.
 
-    ``orderings`` maps an output column to a non-NULL sort key (ascending);
-    ties are broken by ``id_col`` ascending, so the order is total.  ``df``
-    is read several times, so callers pass a checkpointed or cheap frame.
+    ``orderings`` maps an output column to a non-NULL sort key (ascending); ties are
+    broken by ``id_col``, which must be unique.  All orderings are ranked together:
+    each row takes part once per ordering, as a narrow row.
     """
-    ident = F.col(id_col)
-    names = list(orderings)
-    keyed = df.select("*", *[orderings[n].cast("double").alias(f"__key_{n}") for n in names])
-    n_rows = keyed.count()
-    if n_rows == 0:
-        return df.select("*", *[F.lit(None).cast("int").alias(n) for n in names])
-
-    buckets = max(1, min(max_buckets, math.ceil(n_rows / rows_per_bucket)))
-    splits: dict[str, list[tuple]] = {n: [] for n in names}
-    if buckets > 1:
-        fraction = min(1.0, buckets * sample_per_bucket / n_rows)
-        sample = keyed.sample(False, fraction, seed).select(id_col, *[f"__key_{n}" for n in names]).collect()
-        for n in names:
-            points = sorted((r[f"__key_{n}"], r[id_col]) for r in sample)
-            chosen = []
-            for j in range(1, buckets):
-                if not points:
-                    break
-                p = points[min(len(points) - 1, (j * len(points)) // buckets)]
-                if not chosen or p > chosen[-1]:
-                    chosen.append(p)
-            splits[n] = chosen
-
-    bucketed = keyed.select(
-        "*", *[_bucket_expr(F.col(f"__key_{n}"), ident, splits[n]).alias(f"__bucket_{n}") for n in names]
+    keys = F.array(*(key.cast("double") for key in orderings.values()))
+    rows = df.select(id_col, F.posexplode(keys).alias("ordering", "key"))
+    ranked = add_running_totals(rows, [F.col("ordering"), F.col("key"), F.col(id_col)], {"rank": F.lit(1)}, partitions)
+    n = df.select(F.count("*")).scalar()
+    tile = tile_of_rank(F.col("rank") - F.col("ordering") * n, n, tiles)
+    scores = ranked.select(id_col, "ordering", tile.alias("tile")).groupBy(id_col).agg(
+        *(F.max(F.when(F.col("ordering") == i, F.col("tile"))).alias(name) for i, name in enumerate(orderings))
     )
-    offsets: dict[str, list[int]] = {}
-    if buckets > 1:
-        counts = (
-            bucketed.select(
-                F.explode(F.array(*[F.struct(F.lit(i).alias("o"), F.col(f"__bucket_{n}").alias("b")) for i, n in enumerate(names)])).alias("x")
-            )
-            .groupBy("x.o", "x.b")
-            .count()
-            .collect()
-        )
-        for i, n in enumerate(names):
-            per = [0] * (len(splits[n]) + 1)
-            for r in counts:
-                if r["o"] == i:
-                    per[r["b"]] = r["count"]
-            run, offs = 0, []
-            for c in per:
-                offs.append(run)
-                run += c
-            offsets[n] = offs
-    else:
-        offsets = {n: [0] for n in names}
-
-    out = bucketed
-    for n in names:
-        b = F.col(f"__bucket_{n}")
-        w = Window.partitionBy(b).orderBy(F.col(f"__key_{n}"), ident)
-        offset = F.element_at(F.array(*[F.lit(o) for o in offsets[n]]), b + 1).cast("long")
-        out = out.withColumn(n, tile_of_rank(offset + F.row_number().over(w), n_rows, tiles))
-    return out.drop(*[f"__key_{n}" for n in names], *[f"__bucket_{n}" for n in names])
+    return df.join(scores, id_col)

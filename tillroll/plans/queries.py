@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import (
     baskets,
+    cleaning,
     customers,
     deliveries,
     graph,
@@ -21,7 +22,9 @@ from tillroll.operators import (
     prepare,
     products,
     reports,
+    sequences,
     sketches,
+    stock,
     timing,
 )
 from tillroll.operators.customers import AOV_CLV_SUMMARY_SQL, PURCHASE_CADENCE_SQL
@@ -334,6 +337,33 @@ def delivery_arrival_delays(spark, base_dir):
     return deliveries.delivery_arrival_delays(read_file_deliveries(spark, base_dir))
 
 
+def resent_file_changes(spark, base_dir):
+    return deliveries.resent_file_changes(_lines(spark, base_dir), read_file_deliveries(spark, base_dir))
+
+
+def late_line_impact(spark, base_dir):
+    return deliveries.late_line_impact(_lines(spark, base_dir), read_file_deliveries(spark, base_dir))
+
+
+def cleaned_lines_export(spark, base_dir):
+    return _stored(spark, cleaning.cleaned_lines(_lines(spark, base_dir), read_file_deliveries(spark, base_dir)), "cleaned_lines")
+
+
+# -- stock control and follow-up orders -----------------------------------------------------------
+
+
+def product_abc_classes(spark, base_dir):
+    return stock.product_abc_classes(_lines(spark, base_dir))
+
+
+def product_demand_forecast(spark, base_dir):
+    return stock.product_demand_forecast(_sales(spark, base_dir))
+
+
+def next_order_products(spark, base_dir):
+    return sequences.next_order_products(_sales(spark, base_dir))
+
+
 # -- sketches, baskets and the co-purchase graph --------------------------------------------------
 
 
