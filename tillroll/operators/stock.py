@@ -28,7 +28,7 @@ def product_abc_classes(lines: DataFrame, a_limit: float = 0.8, b_limit: float =
     products = sold.groupBy("StockCode").agg(F.sum("amount").cast("decimal(38,9)").alias("exact"))
     products = products.withColumn("Revenue", F.col("exact").cast("double"))
     ranked = add_running_totals(products, [F.desc("Revenue"), F.asc("StockCode")], {"Rank": F.lit(1), "running": F.col("exact")})
-    total = sold.select(F.sum("amount")).scalar().cast("double")
+    total = ranked.select(F.max("running")).scalar().cast("double")
     better = (F.col("running") - F.col("exact")).cast("double") / total
     return ranked.select(
         "StockCode",
