@@ -2,9 +2,10 @@
 
 The global order of the n-grams (by hash) is cut into fragments.  Two sets as
 similar as asked for differ in so few n-grams that at least one fragment must be
-equal in both, so equal fragments find every candidate without a common passage
-or a frequent n-gram bringing unrelated documents together.  Candidates are then
-compared exactly: overlaps are counted fragment by fragment and summed per pair.
+equal in both.  Of a document's fragments only the rarest count, just as many as are
+sure to include an equal one, so a common passage doesn't bring unrelated documents
+together.  Candidates are then compared exactly: overlaps are counted fragment by
+fragment and summed per pair.
 
 Equal sets are joined first and take part once.  Pairs are never written out:
 each comparison returns a spanning forest of its links.
@@ -50,28 +51,30 @@ def size_classes(percent: int, largest: int = 1 << 40) -> np.ndarray:
     return np.stack([low, changes, 1 + np.minimum(empty + 2 * np.sqrt(empty), changes // 4).astype(np.int64)], 1)
 
 
-def fragment_keys(grams: np.ndarray, percent: int, classes: np.ndarray) -> np.ndarray:
-    """Hashes of a set's fragments, one of which any other set that links with it shares.
+def fragment_keys(grams: np.ndarray, percent: int, classes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """For each size class that a set takes part in: its number, the fragments to spare, and hashes of the set's fragments.
 
-    There are more fragments than n-grams in which linked sets can differ, so
-    some stay untouched.  Only if a set leaves more fragments empty than there
-    are to spare can the untouched ones all be empty; such a rare set also gives
-    every n-gram by itself.
+    There are more fragments than n-grams in which linked sets can differ, so some stay
+    untouched.  In any order that all sets share, the first untouched fragment of two
+    linked sets comes before the last ``spare`` ones of both.  Only if a set leaves more
+    fragments empty than planned can the untouched ones all be empty; such a rare set also
+    gives every n-gram by itself, and spares none.
     """
-    size, found = len(grams), []
+    size = len(grams)
     own = int(np.searchsorted(classes[:, 0], size, "right")) - 1
     for at in (own, own + 1) if size * 100 // percent >= classes[own + 1, 0] else (own,):
-        _, changes, spare = map(int, classes[at])
+        _, changes, extra = map(int, classes[at])
         if not changes:
             continue
-        count = changes + 1 + spare
+        count = changes + 1 + extra
         number = ((grams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
         start = np.flatnonzero(np.r_[True, number[1:] != number[:-1]])
         salt = np.uint64((at * 0x2545F4914F6CDD1D) % (1 << 64))
-        found.append(np.add.reduceat(grams * (grams | np.uint64(1)), start) ^ salt)
-        if count - len(start) > spare:
-            found.append(grams ^ ~salt)
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+        keys = np.add.reduceat(grams * (grams | np.uint64(1)), start) ^ salt
+        if len(start) > changes:
+            yield at, len(start) - changes - 1, keys
+        else:
+            yield at, 0, np.r_[keys, grams ^ ~salt]
 
 
 def _describe(words: int):
@@ -89,19 +92,25 @@ def _describe(words: int):
 def _cut(words: int, percent: int):
     classes = size_classes(percent)
 
+    def packed(rows: list[tuple[int, int, int, np.ndarray]]) -> pa.RecordBatch:
+        names, numbers, spares, keys = zip(*rows)
+        sizes = [len(x) for x in keys]
+        columns = {"doc_id": np.array(names, np.int64), "class": np.array(numbers, np.int16), "spare": np.array(spares, np.int32)}
+        return pa.RecordBatch.from_pydict({k: np.repeat(v, sizes) for k, v in columns.items()} | {"part": np.concatenate(keys).view(np.int64)})
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, parts, rows = [], [], 0
+        held, rows = [], 0
         for batch in batches:
             for name, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 if len(grams := shingles(text.as_py(), words)):
-                    parts.append(fragment_keys(grams, percent, classes).view(np.int64))
-                    names.append(np.full(len(parts[-1]), name, np.int64))
-                    rows += len(parts[-1])
+                    for found in fragment_keys(grams, percent, classes):
+                        held.append((name, *found))
+                        rows += len(found[-1])
                 if rows >= OUTPUT_ROWS:
-                    yield pa.RecordBatch.from_pydict({"doc_id": np.concatenate(names), "part": np.concatenate(parts)})
-                    names, parts, rows = [], [], 0
+                    yield packed(held)
+                    held, rows = [], 0
         if rows:
-            yield pa.RecordBatch.from_pydict({"doc_id": np.concatenate(names), "part": np.concatenate(parts)})
+            yield packed(held)
 
     return cut
 
@@ -193,8 +202,12 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     classes = materialize(described.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("first")))
     copies = described.join(classes, "set").where("doc_id <> first").select("doc_id").distinct()
     leaders = texts.where("doc_id is not null").join(materialize(copies), "doc_id", "left_anti")
-    keyed = leaders.mapInArrow(_cut(words, percent), "doc_id bigint, part bigint")
-    stars = keyed.withColumn("hub", F.min("doc_id").over(Window.partitionBy("part"))).where("doc_id <> hub")
+    keyed = leaders.mapInArrow(_cut(words, percent), "doc_id bigint, class smallint, spare int, part bigint")
+    shared = materialize(keyed.withColumn("uses", F.count("*").over(Window.partitionBy("part"))).where("uses > 1"))
+    frequent_first = Window.partitionBy("doc_id", "class").orderBy(F.desc("uses"), F.desc("part"))
+    rare = materialize(shared.withColumn("place", F.row_number().over(frequent_first)).where("place > spare").select("doc_id", "part"))
+    hubs = rare.groupBy("part").agg(F.min("doc_id").alias("hub"))
+    stars = rare.join(hubs, "part").where("doc_id <> hub")
     near = materialize(connected_groups(stars.select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))))
 
     sized = near.join(described.select(F.col("doc_id").alias("node"), "size").dropDuplicates(["node"]), "node")
