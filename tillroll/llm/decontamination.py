@@ -37,7 +37,7 @@ def template_text(text: Column) -> Column:
     A capitalised word after a small letter and a blank counts as a name.
     """
     named = F.regexp_replace(text, r"(?<=\p{Ll},? )(\p{Lu}\p{Ll}+)", NAME + "$1")
-    numbered = F.regexp_replace(F.lower(named), r"(\d+(?:[.,:/]\d+)*)", " " + NUMBER + "$1 ")
+    numbered = F.regexp_replace(F.lower(named), r"(\d++(?:[.,:/]\d++)*+)", " " + NUMBER + "$1 ")
     measured = F.regexp_replace(numbered, rf"({NUMBER}\S+) +({'|'.join(UNITS)})\b", f"$1 {UNIT}$2")
     spaced = F.regexp_replace(measured, rf"[^\p{{L}}\p{{Nd}}{NAME}{NUMBER}{UNIT}.,:/]+|(?<!\d)[.,:/]+|[.,:/]+(?!\d)", " ")
     return F.trim(F.regexp_replace(spaced, "  +", " "))
