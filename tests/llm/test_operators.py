@@ -217,6 +217,38 @@ def test_cards_beside_other_numbers():
         assert worker.replace(form.format(*hidden))[0] == form.format(*hidden.values())
 
 
+def test_numbers_after_letters_and_other_phone_numbers():
+    worker = pseudonyms.Pseudonymiser(b"made-up key for the test")
+    # Well-known test numbers and numbers reserved for fiction.
+    card = "4111111111111111"
+    for form in ("No.{}", "Visa{}", "({})", "Karte:{}."):
+        assert worker.replace(form.format(card))[0] == form.format(worker.replace(card)[0]) != form.format(card)
+    for phone in ("030 12345678", "+44 20 7946 0958", "+49 (30) 1234567", "+33 1 23 45 67 89"):
+        new, count = worker.replace(f"call {phone}, now")
+        assert count == 1 and phone not in new and "".join("0" if c.isdigit() else c for c in new) == "".join("0" if c.isdigit() else c for c in f"call {phone}, now")
+    for text in ("3.4111111111111111", "+12", "0 12345", "version 1.2.3", "x" * 1000 + "5" * 30_000):
+        assert worker.replace(text) == (text, 0)
+
+
+def test_pseudonyms_through_spark(spark, docs, empty):
+    # Made-up addresses, one of them far longer than any real one.
+    rows = [(1, "write to ann.lee7@example.com"), (2, "a" * 100_000 + "@example.com"), (3, None), (4, ""), (5, "Ann.Lee7@example.com or ann.lee7@example.com")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.x for r in table.select("doc_id", pseudonyms.pseudonymise(table.text, b"made-up key").alias("x")).collect()}
+    assert [found[i].replaced for i in (1, 2, 3, 4, 5)] == [1, 1, 0, 0, 2] and found[3].text is None and found[4].text == ""
+    assert len(found[2].text) == len(rows[1][1]) and found[2].text != rows[1][1]
+    assert found[1].text.removeprefix("write to ") in found[5].text
+    same = docs.select(pseudonyms.pseudonymise(docs.text, b"made-up key").alias("x"), "text")
+    assert same.where("x.replaced = 0 and not x.text <=> text").count() == 0 and same.count() == docs.count()
+    assert empty.select(pseudonyms.pseudonymise(empty.text, b"made-up key")).count() == 0
+
+
+def test_decontamination_of_a_long_list_of_numbers(spark):
+    rows = [(1, ",".join(["12"] * 200_000)), (2, "what is the capital of Peru? lima")]
+    tables = (spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, "What is the capital of France?")], "item_id long, text string"))
+    assert [r.doc_id for r in decontamination.contaminated_documents(*tables).collect()] == [2]
+
+
 def test_simhash_does_not_depend_on_neighbours():
     lines = [sentence(i, i + 1).encode() for i in range(20)] + [b"", b"a", sentence(3, 4).encode()]
     together = fuzzy_lines.simhashes(lines)

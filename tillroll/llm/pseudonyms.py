@@ -26,14 +26,18 @@ KEY_SETTING = "spark.tillroll.pseudonym.key"
 ROUNDS = 8
 EMAIL = re.compile(r"(?<![\w.+-])([A-Za-z0-9][\w.+-]*)@([A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)")
 NUMBERS = re.compile(
-    r"(?<![\w.])(?:"
+    r"(?:(?<![\w.])(?:"
     r"(?P<ip>\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})(?!\.?\d)"
     r"|(?P<date>\d{4}-\d\d-\d\d|\d{1,2}[./]\d{1,2}[./]\d{4})(?!\d)"
     r"|(?P<ssn>\d{3}-\d\d-\d{4})(?!-?\d)"
     r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!-?\d)"
-    r"|(?P<card>(?=\d(?:[ -]?\d){12})\d++)"
+    r"|(?P<abroad>\+[1-9]\d{0,2}(?=(?:[ ./()-]{0,2}\d){7,12}(?![ ./-]?\d))(?:[ ./-]?(?:\(\d{1,5}\)|\d++)){2,6})"
+    r"|(?P<local>0\d{1,4}[ /-]\d{5,9})(?!-?\d)"
+    r")|(?<!\d)(?<!\d[.,])(?P<card>(?=\d(?:[ -]?\d){12})\d++)"
     r")(?!\w)"
 )
+#: Letters and digits of an address that are permuted together.
+ADDRESS_PIECE = 64
 GROUP = re.compile(r"\d+")
 #: The next group of digits after one that a card number may begin with.
 MORE = re.compile(r"[ -]\d++(?!\w)")
@@ -152,6 +156,17 @@ class Pseudonymiser:
             return text
         return refill(text, digits[:-10] + str(permute(self.key, "phone", int(digits[-10:]), 10**10, valid)))
 
+    def _digits(self, kind: str, text: str, start: int) -> str:
+        """``text`` with the digits from ``start`` on replaced by as many."""
+        digits = re.sub(r"\D", "", text[start:])
+        return text[:start] + refill(text[start:], f"{permute(self.key, kind, int(digits), 10 ** len(digits)):0{len(digits)}}")
+
+    def _abroad(self, text: str) -> str:
+        return self._digits("abroad", text, re.match(r"\+\d+", text).end())
+
+    def _local(self, text: str) -> str:
+        return self._digits("local", text, re.search(r"[ /-]", text).end())
+
     def _card(self, text: str) -> str:
         digits = re.sub(r"\D", "", text)
         body = digits[:-1]
@@ -161,15 +176,20 @@ class Pseudonymiser:
         return refill(text, new + str(check_digit(new)))
 
     def _email(self, found: re.Match) -> str:
-        name, value, size = found[1], 0, 1
-        kinds = [(10, "0") if c in "0123456789" else (26, "A") if c.isupper() else (26, "a") for c in name if c.isascii() and c.isalnum()]
-        for (base, zero), c in zip(kinds, (c for c in name if c.isascii() and c.isalnum())):
-            value, size = value * base + ord(c) - ord(zero), size * base
-        value, written = permute(self.key, "email", value, size), []
-        for base, zero in reversed(kinds):
-            value, digit = divmod(value, base)
-            written.append(chr(ord(zero) + digit))
-        return "".join(written.pop() if c.isascii() and c.isalnum() else c for c in name) + "@" + found[2]
+        """The address with its letters and digits replaced, ``ADDRESS_PIECE`` at a time; longer names don't occur in real ones."""
+        plain, written = [c for c in found[1] if c.isascii() and c.isalnum()], []
+        for at in range(0, len(plain), ADDRESS_PIECE):
+            piece, value, size = plain[at : at + ADDRESS_PIECE], 0, 1
+            kinds = [(10, "0") if c.isdigit() else (26, "A") if c.isupper() else (26, "a") for c in piece]
+            for (base, zero), c in zip(kinds, piece):
+                value, size = value * base + ord(c) - ord(zero), size * base
+            value, new = permute(self.key, "email", value, size), []
+            for base, zero in reversed(kinds):
+                value, digit = divmod(value, base)
+                new.append(chr(ord(zero) + digit))
+            written += reversed(new)
+        left = iter(written)
+        return "".join(next(left) if c.isascii() and c.isalnum() else c for c in found[1]) + "@" + found[2]
 
     def replace(self, text: str | None) -> tuple[str | None, int]:
         """The text with its personal values replaced, and how many were."""
