@@ -12,12 +12,12 @@ from tillroll.functions.sql import IS_SALE_SQL, LINE_AMOUNT_SQL
 from tillroll.functions.timeparse import INVOICE_TIME_SQL, invoice_time_local, local_to_timestamp
 from tillroll.streaming.common import batch_path, read_all_batches, read_batches_before, run_until_caught_up
 
-MARK_SCHEMA = T.StructType([T.StructField("max_ts", T.TimestampNTZType())])
+MARK_SCHEMA = T.StructType([T.StructField("DeliveryId", T.LongType()), T.StructField("max_ts", T.TimestampNTZType())])
 KEPT_SCHEMA = T.StructType(
     [
         T.StructField("Day", T.DateType()),
         T.StructField("InvoiceNo", T.StringType()),
-        T.StructField("amount", T.DecimalType(28, 6)),
+        T.StructField("amount", T.DecimalType(38, 9)),
     ]
 )
 
@@ -26,9 +26,10 @@ def daily_revenue_stream(stream: DataFrame, target: str, checkpoint: str, delay_
     """Daily sales totals from a line stream, dropping rows behind the event-time watermark.
 
     A batch's watermark is the latest parsed time of any row in all earlier
-    batches, kept or not, minus ``delay_days``; the first batch has none.  A
-    sales row is kept when its time is at or after the watermark.  Each batch
-    records its own maximum time and its kept rows under its batch id, so the
+    batches, kept or not, minus ``delay_days``; the first batch has none.  Rows of
+    the batch's own delivery don't count, so a delivery in several files is treated
+    as one.  A sales row is kept when its time is at or after the watermark.  Each
+    batch records its maximum times and its kept rows under its batch id, so the
     watermark and the totals survive a restart exactly.
     """
     spark = stream.sparkSession
@@ -36,13 +37,15 @@ def daily_revenue_stream(stream: DataFrame, target: str, checkpoint: str, delay_
 
     def process(batch: DataFrame, batch_id: int) -> None:
         timed = batch.select("*", invoice_time_local("InvoiceDate").alias("ts")).persist()
-        earlier = read_batches_before(spark, marks, batch_id, MARK_SCHEMA).agg(F.max("max_ts").alias("m"))
+        own = timed.select("DeliveryId").distinct()
+        others = read_batches_before(spark, marks, batch_id, MARK_SCHEMA).join(own, "DeliveryId", "left_anti")
+        earlier = others.agg(F.max("max_ts").alias("m"))
         watermark = earlier.select(F.col("m") - F.expr(f"INTERVAL {delay_days} DAYS")).scalar()
         rows = timed.where(is_sale() & F.col("ts").isNotNull() & (watermark.isNull() | (F.col("ts") >= watermark)))
-        rows.select(F.to_date("ts").alias("Day"), "InvoiceNo", line_amount().cast("decimal(28,6)").alias("amount")).write.mode(
+        rows.select(F.to_date("ts").alias("Day"), "InvoiceNo", line_amount().alias("amount")).write.mode(
             "overwrite"
         ).parquet(batch_path(kept, batch_id))
-        timed.agg(F.max("ts").alias("max_ts")).write.mode("overwrite").parquet(batch_path(marks, batch_id))
+        timed.groupBy("DeliveryId").agg(F.max("ts").alias("max_ts")).write.mode("overwrite").parquet(batch_path(marks, batch_id))
         timed.unpersist()
 
     run_until_caught_up(stream.writeStream.foreachBatch(process), checkpoint)
@@ -95,7 +98,7 @@ POINT_SCHEMA = T.StructType(
         T.StructField("CustomerID", T.LongType()),
         T.StructField("ts", T.TimestampNTZType()),
         T.StructField("InvoiceNo", T.StringType()),
-        T.StructField("amount", T.DecimalType(28, 6)),
+        T.StructField("amount", T.DecimalType(38, 9)),
     ]
 )
 
@@ -113,7 +116,7 @@ def session_stream(stream: DataFrame, target: str, checkpoint: str) -> DataFrame
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.where(is_sale()).select(
             "CustomerID", invoice_time_local("InvoiceDate").alias("ts"), "InvoiceNo",
-            line_amount().cast("decimal(28,6)").alias("amount"),
+            line_amount().alias("amount"),
         ).write.mode("overwrite").parquet(batch_path(points, batch_id))
 
     run_until_caught_up(stream.writeStream.foreachBatch(process), checkpoint)
