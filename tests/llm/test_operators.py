@@ -281,11 +281,46 @@ def test_scores_prefer_usual_word_order(spark, docs, empty):
     usual = "the cat sat on the mat and the dog lay on the rug".split()
     rows = [(i, " ".join(usual * 40)) for i in range(40)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
-    known = pseudo_likelihood.learn_vocabulary(table, 64)
-    network = pseudo_likelihood.learn_network(table, known, words=64, width=8, stride=2)
+    known = pseudo_likelihood.learn_vocabulary(table)
+    network = pseudo_likelihood.learn_network(table, known, width=8, stride=2)
     shuffled = random.Random(1).sample(usual * 5, len(usual) * 5)
     assert network.log_probability(known.ids(" ".join(usual * 5))) > network.log_probability(known.ids(" ".join(shuffled))) + 20
     scored = docs.select("doc_id", pseudo_likelihood.log_likelihood(spark, known, network, docs.text).alias("x")).collect()
     assert all(np.isfinite(r.x.log_probability) and (r.x.words > 0) == (r.x.log_probability < 0) for r in scored)
-    assert pseudo_likelihood.learn_vocabulary(empty, 64) == {}
-    pseudo_likelihood.learn_network(empty, known, words=64, width=8)
+    assert pseudo_likelihood.learn_vocabulary(empty) == {}
+    pseudo_likelihood.learn_network(empty, known, width=8)
+
+
+def test_spellings_of_unlisted_words_share_the_probability_of_their_length():
+    pairs = np.random.default_rng(3).integers(0, 9, (256, 256)).astype(float)
+    known = pseudo_likelihood.Vocabulary({"listed": pseudo_likelihood.RARE}, pairs)
+    one = [known.spelling[32, a] for a in range(256) if a != 32]
+    two = [known.spelling[32, a] + known.spelling[a, b] for a in range(256) for b in range(256) if 32 not in (a, b)]
+    assert np.exp(one).sum() == pytest.approx(1) and np.exp(two).sum() == pytest.approx(1)
+    alone = known.spelling[32, 97] + known.spelling[97, 98]
+    assert known.spelling_log_probability("ab listed  AB") == pytest.approx(2 * alone)
+    long = known.spelling[32, 97] + 29 * known.spelling[97, 97] - 8 * np.log(2)
+    assert known.spelling_log_probability("a" * 30) == pytest.approx(long)
+    assert known.spelling_log_probability(None) == known.spelling_log_probability("listed") == 0
+
+
+def test_real_text_scores_above_shuffled_words_and_random_letters(spark, sf001):
+    table = spark.read.parquet(f"{sf001}/documents.parquet").where("text is not null")
+    known = pseudo_likelihood.learn_vocabulary(table)
+    network = pseudo_likelihood.learn_network(table, known)
+    rng = random.Random(2)
+
+    def mean(change):
+        score = words = 0
+        for text in texts:
+            text = change(text.lower().split())
+            ids = known.ids(text)
+            score, words = score + network.log_probability(ids) + known.spelling_log_probability(text), words + len(ids)
+        return score / words
+
+    texts = [r.text for r in table.select("text").collect()]
+    real = mean(" ".join)
+    shuffled = mean(lambda words: " ".join(rng.sample(words, len(words))))
+    garbled = mean(lambda words: " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=len(w))) for w in words))
+    print(f"real {real:.2f}, shuffled {shuffled:.2f}, random letters {garbled:.2f}")
+    assert real > shuffled + 0.02 and real > garbled + 5
