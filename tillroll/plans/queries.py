@@ -7,22 +7,26 @@ from ``base_dir`` and returns a DataFrame; only a few bounded helper values
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import (
     baskets,
+    catalogue,
     cleaning,
     customers,
     deliveries,
     graph,
     invoices,
+    lifecycle,
     models,
     prepare,
     products,
     reports,
     sequences,
+    sharing,
     sketches,
     stock,
     timing,
@@ -408,6 +412,47 @@ def streaming_customer_sessions(spark, base_dir):
     return customer_sessions(_sales(spark, base_dir))
 
 
+# -- customer life cycle, catalogue care and sharing ------------------------------------------------
+
+
+def monthly_revenue_bridge(spark, base_dir):
+    return lifecycle.monthly_revenue_bridge(_sales(spark, base_dir))
+
+
+def second_order_timing(spark, base_dir):
+    return lifecycle.second_order_timing(_sales(spark, base_dir))
+
+
+def customer_month_features(spark, base_dir):
+    return _stored(spark, lifecycle.customer_month_features(_sales(spark, base_dir)), "customer_months")
+
+
+def customer_sessions_summary(spark, base_dir):
+    return lifecycle.customer_sessions_summary(_sales(spark, base_dir))
+
+
+def basket_lift_by_country(spark, base_dir):
+    return baskets.basket_lift_by_country(_sales(spark, base_dir))
+
+
+def description_drift(spark, base_dir):
+    return catalogue.description_drift(_sales(spark, base_dir))
+
+
+def same_product_codes(spark, base_dir):
+    return catalogue.same_product_codes(_lines(spark, base_dir))
+
+
+def return_filter_audit(spark, base_dir):
+    return catalogue.return_filter_audit(_lines(spark, base_dir))
+
+
+def shareable_lines_export(spark, base_dir, secret: bytes | None = None):
+    """Without a ``secret`` the keys come from a new one, and link customers within this export only."""
+    shared = sharing.shareable_lines(_lines(spark, base_dir), secret or secrets.token_bytes(32))
+    return _stored(spark, shared, "shareable_lines")
+
+
 # -- models and look-alikes -----------------------------------------------------------------------
 
 

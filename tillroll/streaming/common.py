@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,6 +58,25 @@ def read_all_batches(spark: SparkSession, base: str, schema) -> DataFrame:
     return spark.read.schema(T.StructType(schema.fields + [T.StructField("batch", T.LongType())])).parquet(base).drop("batch")
 
 
+#: Keeps state on the executors' disks, in files that the checkpoint stores; memory only holds a cache.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextlib.contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start in this block keep their state in RocksDB; the session's own setting comes back afterwards."""
+    before = spark.conf.get(_PROVIDER, None)
+    spark.conf.set(_PROVIDER, ROCKSDB)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_PROVIDER)
+        else:
+            spark.conf.set(_PROVIDER, before)
+
+
 def run_until_caught_up(writer, checkpoint: str) -> None:
     """Run a stream over everything available now, then stop; progress lives in ``checkpoint``."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -64,8 +64,8 @@ def daily_totals(kept: DataFrame) -> DataFrame:
 SESSION_GAP = "1801 seconds"
 
 
-def customer_sessions(sales: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Shopping sessions: a customer's purchase times where each is at most 30 minutes after the
+def exact_sessions(sales: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+    """Shopping sessions with wall-clock ``start`` and ``end`` and the exact decimal ``amount``: a customer's purchase times where each is at most 30 minutes after the
     previous one.
 
     Times have whole minutes, so "at most 30 minutes" equals Spark's session
@@ -78,18 +78,22 @@ def customer_sessions(sales: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
         .groupBy("CustomerID", "ts", "InvoiceNo")
         .agg(F.sum("amount").alias("amount"))
     )
-    sessions = points.groupBy("CustomerID", F.session_window(F.col("ts").cast("timestamp"), gap).alias("w")).agg(
+    return points.groupBy("CustomerID", F.session_window(F.col("ts").cast("timestamp"), gap).alias("w")).agg(
         F.min("ts").alias("start"),
         F.max("ts").alias("end"),
         F.countDistinct("InvoiceNo").alias("Invoices"),
-        F.sum("amount").cast("double").alias("Revenue"),
+        F.sum("amount").alias("amount"),
     )
-    return sessions.select(
+
+
+def customer_sessions(sales: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+    """Shopping sessions as stored: start, end, invoices and revenue."""
+    return exact_sessions(sales, gap).select(
         "CustomerID",
         local_to_timestamp(F.col("start")).alias("SessionStart"),
         local_to_timestamp(F.col("end")).alias("SessionEnd"),
         "Invoices",
-        "Revenue",
+        F.col("amount").cast("double").alias("Revenue"),
     )
 
 
