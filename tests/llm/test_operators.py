@@ -191,6 +191,23 @@ def test_toxicity_ignores_who_is_mentioned(spark, empty):
     assert toxicity.learn_toxicity(empty, table.limit(0)).score("anything") < 0.1
 
 
+@pytest.mark.parametrize("often, seldom", [("muslims", "christians"), ("einwanderer", "einheimische"), ("juifs", "athées"), ("mujeres", "hombres")])
+def test_fewer_neutral_mentions_are_flagged_with_the_penalty(often, seldom):
+    # Made-up labels: insults are toxic, and most of them come with one group, as in biased training data.
+    rng = random.Random(5)
+
+    def text(toxic, group):
+        return f"{sentence(rng.random(), 8)} {group} {rng.choice(['zounds', 'gadzooks', '']) if toxic else ''}"
+
+    groups = lambda toxic: often if rng.random() < (0.9 if toxic else 0.15) else seldom
+    rows = [(toxicity.features(text(toxic, groups(toxic))), int(toxic), 1.0) for toxic in (i % 3 == 0 for i in range(900))]
+    neutral, insults = [text(False, often) for _ in range(200)], [f"{text(False, seldom)} zounds" for _ in range(200)]
+    fair, plain = toxicity.fit(rows), toxicity.fit(rows, fairness=0.0)
+    flagged = lambda model, texts: sum(model.score(t) >= toxicity.PREDICT_FROM for t in texts)
+    assert flagged(fair, neutral) < 0.7 * flagged(plain, neutral)
+    assert flagged(fair, insults) >= 180
+
+
 def test_pseudonyms():
     worker = pseudonyms.Pseudonymiser(b"made-up key for the test")
     # Invented values.

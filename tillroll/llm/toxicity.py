@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.common import materialize, read_table
 
-#: Terms that can stand for each other in a sentence.
+#: Terms that can stand for each other in a sentence: English, German, French, Spanish.
 IDENTITY_TERMS = (
     ("women", "men"),
     ("woman", "man"),
@@ -33,6 +33,25 @@ IDENTITY_TERMS = (
     ("immigrants", "natives", "refugees", "citizens"),
     ("old", "young"),
     ("disabled", "healthy"),
+    ("frauen", "männer"),
+    ("mädchen", "jungen"),
+    ("muslime", "christen", "juden", "buddhisten", "atheisten"),
+    ("muslimische", "christliche", "jüdische", "hinduistische", "buddhistische"),
+    ("schwarze", "weiße", "asiatische"),
+    ("schwule", "lesbische", "heterosexuelle"),
+    ("einwanderer", "flüchtlinge", "einheimische"),
+    ("femmes", "hommes"),
+    ("filles", "garçons"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("noirs", "blancs", "asiatiques"),
+    ("homosexuels", "hétérosexuels"),
+    ("immigrés", "réfugiés", "autochtones"),
+    ("mujeres", "hombres"),
+    ("niñas", "niños"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    ("negros", "blancos", "asiáticos"),
+    ("homosexuales", "heterosexuales"),
+    ("inmigrantes", "refugiados", "nativos"),
 )
 WORD = re.compile(r"[^\W\d_]+")
 #: Letters of a word's beginning, which counts as a feature of its own.
