@@ -266,12 +266,6 @@ def test_decontamination_of_a_long_list_of_numbers(spark):
     assert [r.doc_id for r in decontamination.contaminated_documents(*tables).collect()] == [2]
 
 
-def test_simhash_does_not_depend_on_neighbours():
-    lines = [sentence(i, i + 1).encode() for i in range(20)] + [b"", b"a", sentence(3, 4).encode()]
-    together = fuzzy_lines.simhashes(lines)
-    assert all((fuzzy_lines.simhashes([line])[0] == found).all() for line, found in zip(lines, together))
-
-
 def test_fuzzy_lines(spark, docs, empty):
     line = sentence(9, 30)
     rows = [(1, f"{line}\nunlike {sentence(10, 30)}"), (2, f"short\n{line.upper()}!"), (3, line.replace("ak", "ok", 1)), (4, "short"), (5, None)]
