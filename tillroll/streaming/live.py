@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,28 +25,39 @@ KEPT_SCHEMA = T.StructType(
 def daily_revenue_stream(stream: DataFrame, target: str, checkpoint: str, delay_days: int = 3) -> DataFrame:
     """Daily sales totals from a line stream, dropping rows behind the event-time watermark.
 
-    A batch's watermark is the latest parsed time of any row in all earlier
-    batches, kept or not, minus ``delay_days``; the first batch has none.  Rows of
-    the batch's own delivery don't count, so a delivery in several files is treated
-    as one.  A sales row is kept when its time is at or after the watermark.  Each
-    batch records its maximum times and its kept rows under its batch id, so the
-    watermark and the totals survive a restart exactly.
+    A delivery's watermark is the latest parsed time of any row of the deliveries that
+    came before it, kept or not, minus ``delay_days``; the first delivery has none.  Deliveries of
+    one batch count in the order of their files' times.  Rows of the delivery itself
+    don't count, so a delivery in several files is treated as one.  A sales row is kept when its
+    time is at or after the watermark.  Each batch records its maximum times and its kept
+    rows under its batch id, so the watermarks and the totals survive a restart exactly.
     """
     spark = stream.sparkSession
     marks, kept = f"{target}/_watermarks", f"{target}/kept"
+    stream = stream.select("*", F.col("_metadata.file_modification_time").alias("arrived"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        timed = batch.select("*", invoice_time_local("InvoiceDate").alias("ts")).persist()
-        own = timed.select("DeliveryId").distinct()
-        others = read_batches_before(spark, marks, batch_id, MARK_SCHEMA).join(own, "DeliveryId", "left_anti")
-        earlier = others.agg(F.max("max_ts").alias("m"))
-        watermark = earlier.select(F.col("m") - F.expr(f"INTERVAL {delay_days} DAYS")).scalar()
-        rows = timed.where(is_sale() & F.col("ts").isNotNull() & (watermark.isNull() | (F.col("ts") >= watermark)))
+        timed = batch.withColumn("ts", invoice_time_local("InvoiceDate"))
+        timed.groupBy("DeliveryId").agg(F.max("ts").alias("max_ts"), F.min("arrived").alias("arrived")).write.mode(
+            "overwrite"
+        ).parquet(batch_path(marks, batch_id))
+        own = spark.read.parquet(batch_path(marks, batch_id))
+        # The two latest of earlier batches: one of them is from another delivery.
+        latest = read_batches_before(spark, marks, batch_id, MARK_SCHEMA).groupBy("DeliveryId").agg(F.max("max_ts").alias("before"))
+        latest = latest.orderBy(F.desc_nulls_last("before")).limit(2).withColumnRenamed("DeliveryId", "other")
+        before = Window.orderBy("arrived", "DeliveryId").rowsBetween(Window.unboundedPreceding, -1)
+        watermarks = (
+            own.withColumn("running", F.max("max_ts").over(before))
+            .join(F.broadcast(latest), ~F.col("DeliveryId").eqNullSafe(F.col("other")), "left")
+            .groupBy(F.col("DeliveryId").alias("delivery"))
+            .agg((F.max(F.greatest("running", "before")) - F.expr(f"INTERVAL {delay_days} DAYS")).alias("watermark"))
+        )
+        rows = timed.where(is_sale() & F.col("ts").isNotNull()).join(
+            F.broadcast(watermarks), F.col("DeliveryId").eqNullSafe(F.col("delivery"))
+        ).where("watermark is null or ts >= watermark")
         rows.select(F.to_date("ts").alias("Day"), "InvoiceNo", line_amount().alias("amount")).write.mode(
             "overwrite"
         ).parquet(batch_path(kept, batch_id))
-        timed.groupBy("DeliveryId").agg(F.max("ts").alias("max_ts")).write.mode("overwrite").parquet(batch_path(marks, batch_id))
-        timed.unpersist()
 
     run_until_caught_up(stream.writeStream.foreachBatch(process), checkpoint)
     return daily_totals(read_all_batches(spark, kept, KEPT_SCHEMA))
