@@ -335,3 +335,9 @@ def test_real_text_scores_above_shuffled_words_and_random_letters(spark, sf001):
     garbled = mean(lambda words: " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=len(w))) for w in words))
     print(f"real {real:.2f}, shuffled {shuffled:.2f}, random letters {garbled:.2f}")
     assert real > shuffled + 0.02 and real > garbled + 5
+
+
+def test_every_word_is_trained_on_once():
+    words = np.array([0, 0, 5, 6, 7, 8, 0, 0, 9, 0, 0], np.int32)  # two texts between edges
+    shares = [pseudo_likelihood.shared_windows(words, share, 3).tolist() for share in range(3)]
+    assert sorted(sum(shares, [])) == [2, 3, 4, 5, 8]

@@ -13,9 +13,9 @@ counted in all unlisted words, give that of its spelling.  So the probabilities
 possible words add up to 1, and unknown words never look likelier than known ones
 for sharing an id.
 
-Training uses windows of every document.  Each task trains a copy of the network
-on its own windows, the copies are averaged by number of windows, and the average
-starts the next pass.
+Training uses every window of every document once, in a few passes that each take
+their own share.  Each task trains a copy of the network on its own windows, the copies
+are averaged by number of windows, and the average starts the next pass.
 
 Null texts and texts without words have no windows and score 0 over 0 words; an empty
 table trains nothing.  Repeated rows count each time.
@@ -183,26 +183,26 @@ def learn_vocabulary(docs: DataFrame, growth: float = 4) -> Vocabulary:
 
 
 def learn_network(
-    docs: DataFrame, vocabulary: Vocabulary, width: int = 24, stride: int = 16, passes: int = 3, rate: float = 2.0
+    docs: DataFrame, vocabulary: Vocabulary, width: int = 24, stride: int = 1, passes: int = 3, rate: float = 2.0
 ) -> WindowNetwork:
-    """Train on every ``stride``-th window of every text of ``docs``, at least one of each."""
+    """Train on the windows of all words of all texts of ``docs``, dealt over the ``passes``; a ``stride`` above 1 skips some."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The word ids of the texts, with edges before, between and after them."""
         for batch in batches:
-            rows = [np.zeros((0, 2 * SIDE + 1), np.int32)]
-            for k, text in enumerate(batch.column("text")):
-                ids = shared.value.ids(text.as_py())
-                at = np.arange(k % max(1, min(stride, len(ids))), len(ids), stride)
-                rows.append(np.pad(ids, SIDE)[at[:, None] + np.arange(2 * SIDE + 1)].astype(np.int32))
-            yield pa.RecordBatch.from_pydict({"windows": [np.concatenate(rows).tobytes()]})
-
-    examples = materialize(docs.select("text").mapInArrow(cut, "windows binary"))
+            edge = np.zeros(SIDE, np.int32)
+            rows = [edge]
+            for text in batch.column("text"):
+                rows += [shared.value.ids(text.as_py()).astype(np.int32), edge]
+            yield pa.RecordBatch.from_pydict({"words": [np.concatenate(rows).tobytes()]})
+
+    examples = materialize(docs.select("text").mapInArrow(number, "words binary"))
     network = WindowNetwork.initial(vocabulary.size, width)
-    for number in range(passes):
+    for share in range(passes):
         start = spark.sparkContext.broadcast(network)
-        sums = examples.mapInArrow(_trainer(start, rate / (1 + number)), "n double, row binary")
+        sums = examples.mapInArrow(_trainer(start, rate / (1 + share), share, passes, stride), "n double, row binary")
         for parts in (max(1, math.isqrt(examples.rdd.getNumPartitions())), 1):
             sums = sums.repartition(parts).mapInArrow(_weighted_sum, "n double, row binary")
         total = sums.first()
@@ -211,17 +211,24 @@ def learn_network(
     return network
 
 
-def _trainer(start, rate: float):
+def shared_windows(words: np.ndarray, share: int, shares: int, stride: int = 1) -> np.ndarray:
+    """Positions of the words that one of the ``shares`` trains on, in random order."""
+    return np.random.default_rng(len(words)).permutation(np.flatnonzero(words)[::stride])[share::shares]
+
+
+def _trainer(start, rate: float, share: int, shares: int, stride: int):
+    around = np.delete(np.arange(-SIDE, SIDE + 1), SIDE)
+
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, count = start.value.unpacked(start.value.packed()), 0
         for batch in batches:
-            for blob in batch.column("windows"):
-                rows = np.frombuffer(blob.as_py(), np.int32).reshape(-1, 2 * SIDE + 1).astype(np.int64)
-                rows = np.random.default_rng(len(rows)).permutation(rows)
-                for i in range(0, len(rows), 256):
-                    step = rows[i : i + 256]
-                    network.train(np.delete(step, SIDE, 1), step[:, SIDE], rate)
-                count += len(rows)
+            for blob in batch.column("words"):
+                words = np.frombuffer(blob.as_py(), np.int32)
+                chosen = shared_windows(words, share, shares, stride)
+                for i in range(0, len(chosen), 256):
+                    step = chosen[i : i + 256]
+                    network.train(words[step[:, None] + around], words[step], rate)
+                count += len(chosen)
         yield pa.RecordBatch.from_pydict({"n": [float(count)], "row": [(network.packed() * np.float64(count)).tobytes()]})
 
     return train
