@@ -19,10 +19,8 @@ from tillroll.session import ensure_checkpoint_dir
 
 def copurchase_edges(sales: DataFrame, min_count: int = 20) -> DataFrame:
     """Undirected weighted edges (``src``, ``dst``, ``weight``), each listed in both directions."""
-    pairs = market_basket_lift(sales, min_count).select("Item_A_Code", "Item_B_Code", "PairCount")
-    forward = pairs.select(F.col("Item_A_Code").alias("src"), F.col("Item_B_Code").alias("dst"), F.col("PairCount").alias("weight"))
-    backward = pairs.select(F.col("Item_B_Code").alias("src"), F.col("Item_A_Code").alias("dst"), F.col("PairCount").alias("weight"))
-    return forward.unionByName(backward)
+    both = F.expr("stack(2, Item_A_Code, Item_B_Code, PairCount, Item_B_Code, Item_A_Code, PairCount) as (src, dst, weight)")
+    return market_basket_lift(sales, min_count).select(both)
 
 
 def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
