@@ -72,6 +72,7 @@ def weighted_pagerank(
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
+    edges = edges.checkpoint()
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("total"))
     shares = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("share")).checkpoint()
     nodes = shares.select(F.col("src").alias("node")).distinct().checkpoint()
