@@ -16,6 +16,7 @@ from tillroll.functions.money import exact_sum, line_amount
 from tillroll.functions.predicates import is_sale
 from tillroll.functions.sql import SALES_BASE_CTE
 from tillroll.functions.timeparse import INVOICE_TIME_SQL, invoice_time_local
+from tillroll.operators.partitions import spread
 
 
 def flag_resent(deliveries: DataFrame) -> DataFrame:
@@ -46,7 +47,8 @@ def delivery_validation_report(lines: DataFrame, deliveries: DataFrame) -> DataF
         F.coalesce(F.sum(F.when(d < F.col("period_first"), F.col("n"))), F.lit(0)).alias("Late"),
         F.coalesce(F.sum(F.when(d > F.col("period_last"), F.col("n"))), F.lit(0)).alias("AfterPeriod"),
     )
-    distinct_rows = lines.select(*LOADED_COLUMNS).distinct().groupBy("DeliveryId").agg(F.count("*").alias("distinct_n"))
+    spread_lines = spread(lines.select(*LOADED_COLUMNS), lines.count(), *(c for c in LOADED_COLUMNS if c != "UnitPrice"))
+    distinct_rows = spread_lines.distinct().groupBy("DeliveryId").agg(F.count("*").alias("distinct_n"))
     return counts.join(distinct_rows, "DeliveryId").select(
         F.col("DeliveryId").alias("delivery_id"),
         "file_name",
