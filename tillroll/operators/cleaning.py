@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.deliveries import first_deliveries
+from tillroll.operators.partitions import spread
 
 # The forms in which sales channels write invoice times: the shape and its pattern.
 TIME_FORMS = {
@@ -33,7 +34,7 @@ def cleaned_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     Nothing else is removed: returns, fees, and lines without a customer or a time stay.
     """
     files = first_deliveries(deliveries).select(F.col("delivery_id").alias("DeliveryId"))
-    return lines.join(files, "DeliveryId", "left_semi").select(
+    tidy = lines.join(files, "DeliveryId", "left_semi").select(
         tidy_text(F.col("InvoiceNo")).alias("InvoiceNo"),
         tidy_text(F.col("StockCode")).alias("StockCode"),
         tidy_text(F.col("Description")).alias("Description"),
@@ -42,7 +43,8 @@ def cleaned_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
         "UnitPrice",
         "CustomerID",
         tidy_text(F.col("Country")).alias("Country"),
-    ).distinct()
+    )
+    return spread(tidy, lines.count(), *(c for c in tidy.columns if c != "UnitPrice")).distinct()
 
 
 # -- SQL check (DuckDB, over the views ``invoice_lines`` and ``file_deliveries``) -----------------
