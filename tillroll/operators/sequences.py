@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.sql import SALES_BASE_CTE
 from tillroll.operators.products import SLICE_ITEMS
 from tillroll.operators.ranking import add_running_totals
+from tillroll.session import materialize
 
 
 def next_order_products(sales: DataFrame, min_count: int = 20) -> DataFrame:
@@ -23,7 +24,7 @@ def next_order_products(sales: DataFrame, min_count: int = 20) -> DataFrame:
     orders are paired, and the products of a very large order are cut into slices.
     """
     order = ["CustomerID", "InvoiceNo"]
-    products = sales.where(F.col("InvoiceNo").isNotNull()).groupBy(*order, "StockCode").agg(F.min("ts").alias("ts"))
+    products = materialize(sales.where(F.col("InvoiceNo").isNotNull()).groupBy(*order, "StockCode").agg(F.min("ts").alias("ts")))
     orders = products.groupBy(*order).agg(F.min("ts").alias("ts"), F.count("StockCode").alias("codes")).where("ts is not null")
     numbered = add_running_totals(orders, [F.col(c) for c in ("CustomerID", "ts", "InvoiceNo")], {"number": F.lit(1)}).checkpoint()
     a, b = numbered.alias("a"), numbered.alias("b")
