@@ -341,3 +341,9 @@ def test_every_word_is_trained_on_once():
     words = np.array([0, 0, 5, 6, 7, 8, 0, 0, 9, 0, 0], np.int32)  # two texts between edges
     shares = [pseudo_likelihood.shared_windows(words, share, 3).tolist() for share in range(3)]
     assert sorted(sum(shares, [])) == [2, 3, 4, 5, 8]
+
+
+def test_repeated_rows_of_a_step_add_up():
+    table, rows = np.zeros((3, 2), np.float32), np.array([2, 0, 2])
+    pseudo_likelihood._subtract_rows(table, rows, np.array([[1, 2], [3, 4], [5, 6]], np.float32))
+    assert table.tolist() == [[-3, -4], [0, 0], [-6, -8]]

@@ -106,12 +106,12 @@ class WindowNetwork:
         return WindowNetwork(*(x.reshape(y.shape).astype(np.float32) for x, y in zip(np.split(row, cuts), self.parts())))
 
     def forward(self, around: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Hidden layer and the probabilities of all groups and of the members of the word's own group."""
+        """Hidden layer and, before their softmax, all groups and the members of the word's own group."""
         hidden = self.near[0][around[:, 0]]
         for i in range(1, 2 * SIDE):
-            hidden = hidden + self.near[i][around[:, i]]
-        hidden = np.tanh(hidden)
-        return hidden, _softmax(hidden @ self.group[:-1] + self.group[-1]), _softmax(hidden @ self.member + self.bias[word // self.bias.shape[1]])
+            hidden += self.near[i][around[:, i]]
+        np.tanh(hidden, out=hidden)
+        return hidden, hidden @ self.group[:-1] + self.group[-1], hidden @ self.member + self.bias[word // self.bias.shape[1]]
 
     def log_probability(self, ids: np.ndarray) -> float:
         """Sum of the log-probabilities of all words, each given its neighbours."""
@@ -120,13 +120,14 @@ class WindowNetwork:
             word = ids[start : start + BLOCK]
             around = windows(padded[start : start + len(word) + 2 * SIDE])
             _, group, member = self.forward(around, word)
-            row, size = np.arange(len(word)), member.shape[1]
-            total += float(np.log(group[row, word // size] * member[row, word % size] + 1e-30).sum(dtype=np.float64))
+            size = member.shape[1]
+            total += float(np.log(_chance(group, word // size) * _chance(member, word % size) + 1e-30).sum(dtype=np.float64))
         return total
 
     def train(self, around: np.ndarray, word: np.ndarray, rate: float) -> None:
         """One step down the gradient of the mean negative log-probability."""
         hidden, group, member = self.forward(around, word)
+        group, member = _softmax(group), _softmax(member)
         row, size = np.arange(len(word)), member.shape[1]
         group[row, word // size] -= 1
         member[row, word % size] -= 1
@@ -135,9 +136,16 @@ class WindowNetwork:
         self.group[:-1] -= step * (hidden.T @ group)
         self.group[-1] -= step * group.sum(0)
         self.member -= step * (hidden.T @ member)
-        np.subtract.at(self.bias, word // size, step * member)
+        _subtract_rows(self.bias, word // size, step * member)
+        back *= step
         for i in range(2 * SIDE):
-            np.subtract.at(self.near[i], around[:, i], step * back)
+            _subtract_rows(self.near[i], around[:, i], back)
+
+
+def _subtract_rows(table: np.ndarray, rows: np.ndarray, change: np.ndarray) -> None:
+    """Subtract each row of ``change`` from a row of ``table``; rows may repeat.  Single numbers are faster to add up than rows."""
+    width = table.shape[1]
+    np.subtract.at(table.reshape(-1), (rows.astype(np.int64)[:, None] * width + np.arange(width)).ravel(), change.ravel())
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -145,6 +153,13 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(1, keepdims=True)
 
 
+def _chance(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The chosen column of every row's softmax; overwrites ``x``."""
+    x -= x.max(1, keepdims=True)
+    np.exp(x, out=x)
+    return x[np.arange(len(x)), chosen] / x.sum(1)
+
+
 def windows(padded: np.ndarray) -> np.ndarray:
     """The neighbours of every word of a text that has ``SIDE`` edge ids at either end."""
     size = len(padded) - 2 * SIDE
