@@ -302,6 +302,15 @@ def test_scores_prefer_usual_word_order(spark, docs, empty):
     pseudo_likelihood.learn_network(empty, known, width=8)
 
 
+def test_one_pass_numbers_words_and_keeps_the_unlisted_ones():
+    known = pseudo_likelihood.Vocabulary({"listed": pseudo_likelihood.RARE}, np.ones((256, 256)))
+    text = f"Listed \u2003ü ab\nlisted {'x' * 40} \ud800"  # made up, with a lone surrogate
+    ids, unlisted = known.numbered(text)
+    assert ids.tolist() == [pseudo_likelihood.RARE, 2, 2, pseudo_likelihood.RARE, pseudo_likelihood.RARE - 1, 1]
+    assert unlisted.tobytes().decode() == f" ü ab {'x' * 40} ? " and known.spelled(unlisted) == known.spelling_log_probability(text)
+    assert [len(known.numbered(empty)[0]) for empty in (None, "", " \n")] == [0, 0, 0]
+
+
 def test_spellings_of_unlisted_words_share_the_probability_of_their_length():
     pairs = np.random.default_rng(3).integers(0, 9, (256, 256)).astype(float)
     known = pseudo_likelihood.Vocabulary({"listed": pseudo_likelihood.RARE}, pairs)

@@ -23,6 +23,7 @@ table trains nothing.  Repeated rows count each time.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -52,18 +53,26 @@ class Vocabulary(dict):
         seen[:, 32] = 0  # a blank ends a word; its length is known already
         self.spelling = np.log(seen / seen.sum(1, keepdims=True), where=seen > 0, out=np.zeros((256, 256)))
 
-    def __missing__(self, word: str) -> int:
-        return min(len(word.encode("utf-8", "replace")), RARE - 1)
+    def numbered(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words of a text, and the bytes of the unlisted ones with blanks around each."""
+        words = (text or "").lower().split()
+        ids = np.fromiter(map(self.get, words, itertools.repeat(0)), np.int64, len(words))
+        unlisted = ids == 0
+        raw = _joined(list(itertools.compress(words, unlisted.tolist())))
+        ids[unlisted] = np.minimum(np.diff(np.flatnonzero(raw == 32)) - 1, RARE - 1)
+        return ids, raw
 
     def ids(self, text: str | None) -> np.ndarray:
         """The ids of all words of a text."""
-        words = (text or "").lower().split()
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return self.numbered(text)[0]
 
     def spelling_log_probability(self, text: str | None) -> float:
         """Sum over the unlisted words of a text: the log-probability of each among all words of its id."""
-        raw = _joined([word for word in (text or "").lower().split() if word not in self])
-        total = float(self.spelling[raw[:-1], raw[1:]].sum())
+        return self.spelled(self.numbered(text)[1])
+
+    def spelled(self, raw: np.ndarray) -> float:
+        """The same for the bytes of the unlisted words."""
+        total = float(self.spelling.ravel()[raw[:-1].astype(np.int64) << 8 | raw[1:]].sum())
         lengths = np.diff(np.flatnonzero(raw == 32)) - 1
         return total - math.log(2) * float(np.maximum(lengths - (RARE - 2), 0).sum())  # the last id holds all longer words
 
@@ -107,9 +116,9 @@ class WindowNetwork:
 
     def forward(self, around: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, ...]:
         """Hidden layer and, before their softmax, all groups and the members of the word's own group."""
-        hidden = self.near[0][around[:, 0]]
+        hidden = self.near[0].take(around[:, 0], 0)
         for i in range(1, 2 * SIDE):
-            hidden += self.near[i][around[:, i]]
+            hidden += self.near[i].take(around[:, i], 0)
         np.tanh(hidden, out=hidden)
         return hidden, hidden @ self.group[:-1] + self.group[-1], hidden @ self.member + self.bias[word // self.bias.shape[1]]
 
@@ -148,16 +157,23 @@ def _subtract_rows(table: np.ndarray, rows: np.ndarray, change: np.ndarray) -> N
     np.subtract.at(table.reshape(-1), (rows.astype(np.int64)[:, None] * width + np.arange(width)).ravel(), change.ravel())
 
 
+def _exponentials(x: np.ndarray) -> np.ndarray:
+    """Exponentials of every row, its largest as 1, with rows and columns exchanged: numbers far apart are faster to compare and add up."""
+    x = np.array(x.T, order="C")
+    x -= x.max(0)
+    return np.exp(x, out=x)
+
+
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(1, keepdims=True))
-    return x / x.sum(1, keepdims=True)
+    x = _exponentials(x)
+    x /= x.sum(0)
+    return x.T
 
 
 def _chance(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The chosen column of every row's softmax; overwrites ``x``."""
-    x -= x.max(1, keepdims=True)
-    np.exp(x, out=x)
-    return x[np.arange(len(x)), chosen] / x.sum(1)
+    """The chosen column of every row's softmax."""
+    x = _exponentials(x)
+    return x[chosen, np.arange(len(chosen))] / x.sum(0)
 
 
 def windows(padded: np.ndarray) -> np.ndarray:
@@ -184,10 +200,11 @@ def learn_vocabulary(docs: DataFrame, growth: float = 4) -> Vocabulary:
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(1 << 16)
         for batch in batches:
-            for word, n in zip(batch.column("word").to_pylist(), batch.column("count").to_pylist()):
-                if word not in known.value:
-                    raw = _joined([word]).astype(np.int64)
-                    np.add.at(sums, raw[:-1] << 8 | raw[1:], n)
+            words = batch.column("word").to_pylist()
+            unlisted = np.array([word not in known.value for word in words], bool)
+            raw = _joined(list(itertools.compress(words, unlisted))).astype(np.int64)
+            times = np.repeat(batch.column("count").to_numpy()[unlisted], np.diff(np.flatnonzero(raw == 32)))
+            sums += np.bincount(raw[:-1] << 8 | raw[1:], times, 1 << 16)
         seen = np.flatnonzero(sums)
         yield pa.RecordBatch.from_pydict({"pair": seen, "n": sums[seen]})
 
@@ -268,8 +285,8 @@ def log_likelihood(spark: SparkSession, vocabulary: Vocabulary, network: WindowN
         for texts in batches:
             rows = []
             for text in texts:
-                ids = known.ids(text)
-                rows.append((len(ids), model.log_probability(ids) + known.spelling_log_probability(text)))
+                ids, unlisted = known.numbered(text)
+                rows.append((len(ids), model.log_probability(ids) + known.spelled(unlisted)))
             yield pd.DataFrame(rows, columns=["words", "log_probability"])
 
     return score(text)
